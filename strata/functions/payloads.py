@@ -31,7 +31,7 @@ def is_object(v: Column) -> Column:
 
 def member(v: Column, name: str) -> Column:
     """The member as a VARIANT (JSON null stays a VARIANT null); NULL when absent."""
-    return F.try_variant_get(v, f"$['{name}']")
+    return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
 def member_type(v: Column, name: str) -> Column:
