@@ -46,6 +46,17 @@ def read_silver(spark: SparkSession, silver_path: str, merge_schema: bool = Fals
                               merge_schema=merge_schema)
 
 
+def read_silver_merged(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Silver whose later appends added columns: file schemas are merged on read.
+
+    Columns missing from older files read as NULL, and the partition column is
+    typed as a date even when the only partition is the NULL one.
+    """
+    df = files.parquet_scan(spark, silver_path, merge_schema=True)
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in SILVER_SCHEMA.fields])
+
+
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, warehouse_table: str | None = None,
                    warehouse_setting: str | None = "false", warehouse_format: str = "parquet",
                    gated: bool = False) -> None:

@@ -144,3 +144,34 @@ def file_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     df = spark.read.format(fmt).load(path)
     per_file = df.select("_metadata.file_path", "_metadata.file_size").distinct()
     return per_file.agg(F.count("*").alias("files"), F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes"))
+
+
+def landing_headers(spark: SparkSession, landing_path: str, expected: list[str] | tuple[str, ...]) -> DataFrame:
+    """Per landing file under ``landing_path``: whether its header is exactly ``expected``, and its rows.
+
+    The header is the first line of each file: lines are read by the text
+    source with their file and split offset, and the first line of the split
+    starting at byte 0 is kept.  Data rows are counted by the CSV reader, so
+    quoted line breaks do not inflate the count.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(landing_path)
+                  .select("value", F.col("_metadata.file_path").alias("file_path"),
+                          F.col("_metadata.file_block_start").alias("start"))
+                  .where(F.col("start") == 0)
+                  .withColumn("_i", F.monotonically_increasing_id()))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "_i").alias("header"))
+    wanted = F.array(*[F.lit(c) for c in expected])
+    got = F.split(F.regexp_replace("header", "\\r$", ""), ",")
+    checked = headers.select("file_path", (got == wanted).alias("header_ok"))
+    rows = (csv_scan(spark, landing_path, recursiveFileLookup="true")
+            .groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count("*").alias("rows")))
+    return (checked.join(rows, "file_path", "left")
+                   .select("file_path", "header_ok", F.coalesce("rows", F.lit(0)).alias("rows")))
+
+
+def checked_landing_rows(spark: SparkSession, landing_path: str, report: DataFrame, schema) -> DataFrame:
+    """Rows of the landing files whose header matched; other files are not read into silver."""
+    ok = report.where("header_ok").select("file_path")
+    rows = csv_scan(spark, landing_path, schema=schema, recursiveFileLookup="true") \
+        .withColumn("file_path", F.col("_metadata.file_path"))
+    return rows.join(ok, "file_path", "left_semi").drop("file_path")
