@@ -27,9 +27,13 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def lenient_double(c: Column) -> Column:
@@ -54,8 +58,10 @@ def strict_double(c: Column, name: str) -> Column:
 
 def leading_date(c: Column) -> Column:
     """The valid yyyy-MM-dd written at the start of a (trimmed) timestamp text, no zone shift."""
-    text = F.regexp_extract(strip_space(c), LEADING_DATE, 1)
-    return F.when(text != "", text.try_cast("date"))
+    t = strip_space(c)
+    head = F.substring(t, 1, 10)
+    ok = head.rlike(ISO_DATE) & F.substring(t, 11, 1).isin("", " ", "T")
+    return F.when(ok, head.try_cast("date"))
 
 
 def strict_leading_date(c: Column, name: str) -> Column:
