@@ -40,10 +40,8 @@ def duck(sql: str, scale: str = "sf0.01"):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -54,7 +52,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
 
 
 def assert_same_rows(df, sql: str, scale: str = "sf0.01", rel: float = 1e-9):
