@@ -26,18 +26,22 @@ def rename_measure(df: DataFrame, old: str, new: str = "total_amount") -> DataFr
     return df.withColumnRenamed(old, new)
 
 
-def latency_histogram(df: DataFrame, column: str = "latency_seconds", bounds=LATENCY_BOUNDS) -> DataFrame:
+def latency_histogram(df: DataFrame, column: str = "latency_seconds", bounds=LATENCY_BOUNDS,
+                      by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Cumulative histogram: count of values <= each bound and '+Inf', with total count and sum.
 
-    One pass: a single aggregate with one conditional count per bound, then
-    unpivoted into one row per bound.  NULL values are ignored.
+    One pass: a single aggregate (per ``by`` group, if any) with one
+    conditional count per bound, then unpivoted into one row per bound.  NULL
+    values are ignored.
     """
     x = F.col(column)
     counts = [F.count_if(x <= F.lit(float(b))).alias(f"b{i}") for i, b in enumerate(bounds)]
-    agg = df.agg(*counts, F.count(x).alias("inf"), F.count(x).alias("total_count"),
-                 F.sum(x).alias("total_sum"))
+    grouped = df.groupBy(*by) if by else df
+    agg = grouped.agg(*counts, F.count(x).alias("inf"), F.count(x).alias("total_count"),
+                      F.sum(x).alias("total_sum"))
     stack = ", ".join(f"'{b}', b{i}" for i, b in enumerate(bounds)) + ", '+Inf', inf"
     return agg.select(
+        *by,
         F.expr(f"stack({len(bounds) + 1}, {stack}) as (le, cumulative_count)"),
         "total_count",
         F.coalesce(F.col("total_sum"), F.lit(0.0)).alias("total_sum"),

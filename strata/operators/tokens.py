@@ -41,6 +41,11 @@ def issue_tokens(checked: DataFrame, key: str) -> DataFrame:
     return checked.withColumn("token", F.when(F.col("status") == OK, token_of(F.col("value"), key)))
 
 
+def tokenize(df: DataFrame, columns: list[str] | tuple[str, ...], key: str) -> DataFrame:
+    """Replace each listed column by its keyed token (NULL stays NULL)."""
+    return df.withColumns({c: token_of(F.col(c), key) for c in columns})
+
+
 def vault_additions(vault: DataFrame, pairs: DataFrame) -> DataFrame:
     """(token, value) pairs whose token the vault does not hold yet, one row per token.
 
@@ -97,3 +102,8 @@ def rekey(vault: DataFrame, new_key: str) -> DataFrame:
     """Old token to new token for every vault value, whatever key made the old token."""
     return vault.where(F.col("value").isNotNull()).select(
         F.col("token").alias("old_token"), token_of(F.col("value"), new_key).alias("new_token"), "value")
+
+
+def token_audit(checked_requests: DataFrame, resolved_lookups: DataFrame) -> DataFrame:
+    """The audit trail: one row per request, one per failed lookup; tokens, never plaintext."""
+    return request_audit(checked_requests).unionByName(lookup_audit(resolved_lookups))

@@ -79,7 +79,7 @@ def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_trail(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     checked = tok.issue_tokens(tok.validate_requests(read_table(spark, tables_dir, "token_requests")), key)
-    return tok.request_audit(checked).unionByName(tok.lookup_audit(_resolved(spark, tables_dir, key)))
+    return tok.token_audit(checked, _resolved(spark, tables_dir, key))
 
 
 def vault_problems(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:

@@ -81,3 +81,24 @@ CASES = [
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, job, statement):
     assert_same_rows(job(spark, tables_dir()), statement)
+
+
+def test_tokenize_columns_and_lookup_undoes_it(spark):
+    df = spark.createDataFrame([("a@x", "p1"), ("b@x", None), ("a@x", "p2")], "email string, phone string")
+    t = tok.tokenize(df, ["email"], "fixture-key")
+    vault = tok.vault_upsert(spark.createDataFrame([], "token string, value string"),
+                             df.select(token_of(F.col("email"), "fixture-key").alias("token"),
+                                       F.col("email").alias("value")))
+    back = tok.detokenize(t, "email", vault, "original")
+    assert sorted((r.original, r.found) for r in back.collect()) == [("a@x", True), ("a@x", True), ("b@x", True)]
+    assert vault.count() == 2
+
+
+def test_grouped_latency_histogram_counts_never_decrease(spark):
+    from strata.operators.aggregate import latency_histogram
+    df = spark.createDataFrame([("a", 0.001), ("a", 3.0), ("b", 0.2), ("b", None)], "svc string, s double")
+    rows = latency_histogram(df, "s", by=["svc"]).collect()
+    for svc in ("a", "b"):
+        counts = [r.cumulative_count for r in rows if r.svc == svc]
+        assert counts == sorted(counts) and len(counts) == 11
+    assert {(r.svc, r.total_count) for r in rows} == {("a", 2), ("b", 1)}
