@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
@@ -26,13 +26,19 @@ GOLD_SCHEMA = StructType([StructField("customer_id", StringType()), StructField(
 
 # --- jobs over paths -------------------------------------------------------------------
 
-def ingest(bronze: DataFrame, silver_path: str, on_error: str = "fail") -> None:
+def ingest(bronze: DataFrame, silver_path: str, on_error: str = "fail",
+           observation: Observation | None = None) -> None:
     """Type landing rows and append them to silver, partitioned by event date.
 
     Column names are checked before any row is read; the writer's commit
     leaves the completion marker.  Rerunning appends the same rows again.
+    With ``observation``, row and NULL counts are gathered by the write itself.
     """
-    files.partitioned_append(refine_bronze(bronze, on_error), silver_path)
+    silver = refine_bronze(bronze, on_error)
+    if observation is not None:
+        silver = silver.observe(observation, F.count(F.lit(1)).alias("rows"),
+                                *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in silver.columns])
+    files.partitioned_append(silver, silver_path)
 
 
 def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, on_error: str = "fail",
@@ -175,14 +181,20 @@ def silver_date_range(spark: SparkSession, tables_dir: str, first: str = "2024-0
 
 
 def silver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-column profile of silver, computed while silver is written.
+    """Per-column profile of silver: rows, NULLs and exact distinct values.
 
-    Row, file and byte totals of the written table are kept beside it in
-    ``<run folder>/profile_files``.
+    Row and NULL counts are recorded by the silver write itself (an
+    observation, no second pass); they are kept with the file count and bytes
+    of the written table in ``<run folder>/write_metrics``.
     """
     folder = run_folder(spark, "profile")
-    silver_path = _written_silver(spark, tables_dir, folder)
-    files.file_stats(spark, silver_path).write.parquet(f"{folder}/profile_files")
+    silver_path = f"{folder}/silver"
+    seen = Observation("silver_write")
+    ingest(bronze_rows(spark, tables_dir), silver_path, LENIENT, observation=seen)
+    metrics = seen.get
+    stats = files.file_stats(spark, silver_path).first()
+    written = {**metrics, "files": stats["files"], "bytes": stats["bytes"]}
+    spark.createDataFrame([written]).write.parquet(f"{folder}/write_metrics")
     return aggregate.dataset_profile(read_silver(spark, silver_path))
 
 

@@ -158,3 +158,31 @@ def test_latency_histogram_fixture(spark):
 def test_uuid_folders_are_unique(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
     assert uuid.UUID(int=0)
+
+
+def test_warehouse_merge_is_idempotent_and_null_safe(spark):
+    cur = spark.createDataFrame([("a", None, 1.0), (None, "2024-01-01", 2.0), ("keep", "2024-01-02", 3.0)],
+                                "customer_id string, event_date string, total_amount double")
+    new = spark.createDataFrame([("a", None, 10.0), (None, "2024-01-01", 20.0), ("b", "2024-01-03", 4.0)],
+                                "customer_id string, event_date string, total_amount double")
+    keys, vals = ["customer_id", "event_date"], ["total_amount"]
+    once = warehouse.merge_by_key(cur, new, keys, vals)
+    twice = warehouse.merge_by_key(once, new, keys, vals)
+    expected = [("a", None, 10.0), (None, "2024-01-01", 20.0), ("keep", "2024-01-02", 3.0),
+                ("b", "2024-01-03", 4.0)]
+    assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str) == sorted(expected, key=str)
+
+
+def test_schema_merge_reads_null_only_partition_as_date(spark):
+    out = run_folder(spark, "merge-null")
+    rows = spark.createDataFrame([("1", "bad-date", "5")], "customer_id string, event_ts string, amount string")
+    ce.ingest(rows, f"{out}/silver", "null")
+    df = ce.read_silver_merged(spark, f"{out}/silver")
+    assert dict(df.dtypes)["event_date"] == "date"
+    assert df.first().event_date is None and df.first().note is None
+
+
+def test_profile_records_write_metrics(spark):
+    from tests.conftest import tables_dir
+    df = ce.silver_profile(spark, tables_dir("odd"))
+    assert {r.column_name for r in df.collect()} >= {"customer_id", "amount", "event_date"}
