@@ -149,24 +149,25 @@ def file_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def landing_headers(spark: SparkSession, landing_path: str, expected: list[str] | tuple[str, ...]) -> DataFrame:
     """Per landing file under ``landing_path``: whether its header is exactly ``expected``, and its rows.
 
-    The header is the first line of each file: lines are read by the text
-    source with their file and split offset, and the first line of the split
-    starting at byte 0 is kept.  Data rows are counted by the CSV reader, so
-    quoted line breaks do not inflate the count.
+    One pass: every file is parsed as headerless CSV (quoted line breaks stay
+    inside their record), each file's first record is its header and the rest
+    are its data rows.  A file's records are read in order within one task, so
+    the record with the smallest generated id of a file is its first.  One
+    extra column catches headers with more names than expected.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").text(landing_path)
-                  .select("value", F.col("_metadata.file_path").alias("file_path"),
-                          F.col("_metadata.file_block_start").alias("start"))
-                  .where(F.col("start") == 0)
-                  .withColumn("_i", F.monotonically_increasing_id()))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "_i").alias("header"))
-    wanted = F.array(*[F.lit(c) for c in expected])
-    got = F.split(F.regexp_replace("header", "\\r$", ""), ",")
-    checked = headers.select("file_path", (got == wanted).alias("header_ok"))
-    rows = (csv_scan(spark, landing_path, recursiveFileLookup="true")
-            .groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count("*").alias("rows")))
-    return (checked.join(rows, "file_path", "left")
-                   .select("file_path", "header_ok", F.coalesce("rows", F.lit(0)).alias("rows")))
+    n = len(expected)
+    cols = [f"c{i}" for i in range(n + 1)]
+    records = (csv_scan(spark, landing_path, schema=", ".join(f"{c} string" for c in cols),
+                        header="false", recursiveFileLookup="true")
+               .select(F.struct(*cols).alias("rec"), F.col("_metadata.file_path").alias("file_path"))
+               .withColumn("_i", F.monotonically_increasing_id()))
+    per_file = records.groupBy("file_path").agg(F.min_by("rec", "_i").alias("head"),
+                                                 (F.count("*") - 1).alias("rows"))
+    ok = F.lit(True)
+    for i, name in enumerate(expected):
+        ok = ok & F.coalesce(F.col(f"head.c{i}") == name, F.lit(False))
+    ok = ok & F.col(f"head.c{n}").isNull()
+    return per_file.select("file_path", ok.alias("header_ok"), "rows")
 
 
 def checked_landing_rows(spark: SparkSession, landing_path: str, report: DataFrame, schema) -> DataFrame:
