@@ -68,6 +68,16 @@ def dataset_writers(events: DataFrame) -> DataFrame:
         F.count_distinct("run_id").alias("writes"))
 
 
+def source_datasets(events: DataFrame) -> DataFrame:
+    """Datasets read by COMPLETE runs but never written by one: the graph's external inputs."""
+    done = events.where(F.col("event_type") == "COMPLETE")
+    reads = done.select(F.explode("inputs").alias("dataset"), "job_name", "event_time")
+    written = done.select(F.explode("outputs").alias("dataset")).distinct()
+    return (reads.join(written, "dataset", "left_anti").groupBy("dataset")
+                 .agg(F.count_distinct("job_name").alias("reader_jobs"),
+                      F.max("event_time").alias("last_read_at")))
+
+
 def _settle(df: DataFrame) -> DataFrame:
     """Materialise an iteration's result in the checkpoint folder to cut its lineage."""
     return df.checkpoint(eager=True)

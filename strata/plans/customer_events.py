@@ -314,3 +314,40 @@ def heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     return approx.bernoulli_sample(silver_rows(spark, tables_dir), fraction, seed)
+
+
+def silver_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files and bytes of each silver date partition, to spot small files and skewed dates.
+
+    Computed from the written table's file metadata: one scan, grouped by
+    partition, with file sizes summed over distinct files.
+    """
+    folder = run_folder(spark, "partition-stats")
+    path = _written_silver(spark, tables_dir, folder)
+    rows = read_silver(spark, path).select("event_date", F.col("_metadata.file_path").alias("f"),
+                                           F.col("_metadata.file_size").alias("size"))
+    per_file = rows.groupBy("event_date", "f").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    return per_file.groupBy("event_date").agg(F.sum("n").alias("rows"), F.count("*").alias("files"),
+                                               F.sum("size").alias("bytes"))
+
+
+def gold_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date, silver against the written gold: rows, groups and amounts must balance.
+
+    ``difference`` is gold's total minus silver's; a non-zero value (beyond
+    rounding) means gold was built from other silver rows than those present.
+    """
+    folder = run_folder(spark, "balance")
+    silver_path = _written_silver(spark, tables_dir, folder)
+    silver_to_gold(spark, silver_path, f"{folder}/gold")
+    s = (read_silver(spark, silver_path).groupBy("event_date")
+         .agg(F.count("*").alias("silver_rows"), F.sum("amount").alias("silver_amount"),
+              F.count_distinct("customer_id").alias("_ids"),
+              F.max(F.col("customer_id").isNull().cast("int")).alias("_null_id")))
+    g = (files.parquet_scan(spark, f"{folder}/gold", schema=GOLD_SCHEMA).groupBy("event_date")
+         .agg(F.count("*").alias("gold_groups"), F.sum("total_amount").alias("gold_amount")))
+    j = s.join(g, s["event_date"].eqNullSafe(g["event_date"]), "full")
+    return j.select(F.coalesce(s["event_date"], g["event_date"]).alias("event_date"), "silver_rows",
+                    "silver_amount", (F.col("_ids") + F.col("_null_id")).alias("expected_groups"),
+                    "gold_groups", "gold_amount",
+                    (F.col("gold_amount") - F.col("silver_amount")).alias("difference"))

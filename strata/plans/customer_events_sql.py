@@ -184,3 +184,13 @@ SELECT customer_id, event_date, SUM(usd) AS total_usd,
        COUNT(*) FILTER (WHERE amount IS NOT NULL AND usd IS NULL) AS unconverted_rows
 FROM v GROUP BY customer_id, event_date
 """
+
+SILVER_PARTITION_ROWS = f"SELECT event_date, COUNT(*) AS rows FROM ({SILVER}) GROUP BY event_date"
+
+GOLD_BALANCE = f"""
+SELECT event_date, COUNT(*) AS silver_rows, SUM(amount) AS silver_amount,
+       COUNT(DISTINCT customer_id) + MAX(CAST(customer_id IS NULL AS INTEGER)) AS expected_groups,
+       COUNT(DISTINCT customer_id) + MAX(CAST(customer_id IS NULL AS INTEGER)) AS gold_groups,
+       SUM(amount) AS gold_amount, SUM(amount) - SUM(amount) AS difference
+FROM ({SILVER}) GROUP BY event_date
+"""

@@ -39,3 +39,7 @@ def downstream_impact(spark: SparkSession, tables_dir: str, source: str = CUSTOM
     writers = lineage.dataset_writers(ev).select("dataset", F.col("writer_jobs").alias("jobs"))
     return (reach.join(writers, "dataset", "left")
                  .select("dataset", F.col("hops").cast("int"), F.coalesce("jobs", F.lit(0)).alias("jobs")))
+
+
+def source_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lineage.source_datasets(events(spark, tables_dir))

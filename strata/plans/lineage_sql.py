@@ -56,3 +56,11 @@ w AS ({DATASET_FRESHNESS})
 SELECT r.dataset, CAST(MIN(hops) AS INTEGER) AS hops, COALESCE(MAX(w.writer_jobs), 0) AS jobs
 FROM r LEFT JOIN w USING (dataset) GROUP BY r.dataset
 """
+
+SOURCE_DATASETS = """
+WITH done AS (SELECT * FROM lineage_events WHERE event_type = 'COMPLETE'),
+reads AS (SELECT unnest(inputs) AS dataset, job_name, event_time FROM done),
+written AS (SELECT DISTINCT unnest(outputs) AS dataset FROM done)
+SELECT dataset, COUNT(DISTINCT job_name) AS reader_jobs, MAX(event_time) AS last_read_at
+FROM reads WHERE dataset NOT IN (SELECT dataset FROM written) GROUP BY dataset
+"""

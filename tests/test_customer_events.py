@@ -43,3 +43,12 @@ def test_gold_on_odd_rows(spark, scale):
     assert_same_rows(ce.gold_table(spark, tables_dir(scale)), sql.GOLD, scale)
     assert_same_rows(ce.visits(spark, tables_dir(scale)), sql.VISITS, scale)
     assert_same_rows(ce.quarantined_rows(spark, tables_dir(scale)), sql.QUARANTINE, scale)
+
+
+def test_partition_stats_rows_match(spark):
+    assert_same_rows(ce.silver_partition_stats(spark, tables_dir()).select("event_date", "rows"),
+                     sql.SILVER_PARTITION_ROWS)
+
+
+def test_gold_balances_silver(spark):
+    assert_same_rows(ce.gold_balance_check(spark, tables_dir()), sql.GOLD_BALANCE)

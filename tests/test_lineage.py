@@ -51,3 +51,7 @@ def test_downstream_includes_source_only_on_cycle(spark):
     assert {r.dataset for r in lineage.downstream_of(df, "s").collect()} == {"t", "u"}
     df2 = spark.createDataFrame([("s", "t"), ("t", "s")], "src string, dst string")
     assert {(r.dataset, r.hops) for r in lineage.downstream_of(df2, "s").collect()} == {("t", 1), ("s", 2)}
+
+
+def test_source_datasets(spark):
+    assert_same_rows(lp.source_datasets(spark, tables_dir()), sql.SOURCE_DATASETS)
