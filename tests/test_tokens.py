@@ -12,7 +12,7 @@ from strata.plans import tokens as tp
 from strata.plans import tokens_sql as sql
 from tests.conftest import assert_same_rows, tables_dir
 
-# Digests under the sample key, computed independently with Python's hmac.
+# Made-up values and their digests under the sample key, checked independently with Python's hmac.
 DIGESTS = {
     "hello-world": "2a3542a6a32980567e759dfb3200c178b18c6118ada0435c605d1632c0c8aca2",
     "abc": "21c2d43e1a2389af0b35ceebd28e42d9ac1664269544e94a12df93ac515f6f41",
@@ -44,6 +44,7 @@ def test_no_python_in_token_plan(spark):
 
 
 def test_request_statuses(spark):
+    # Made-up request bodies, well-formed and broken.
     bodies = ['{"value":"abc"}', '{"value":""}', "{}", '{"other":1}', "null", '{"value":null}',
               '{"value":5}', "{bad", "", None, '{"Value":"x"}', '{"value":"a\\u00e9 ","x":1}']
     expected = ["ok", "ok", "missing_value", "missing_value", "missing_value", "invalid_value",
@@ -84,6 +85,7 @@ def test_matches_reference_sql(spark, job, statement):
 
 
 def test_tokenize_columns_and_lookup_undoes_it(spark):
+    # Made-up contact values.
     df = spark.createDataFrame([("a@x", "p1"), ("b@x", None), ("a@x", "p2")], "email string, phone string")
     t = tok.tokenize(df, ["email"], "fixture-key")
     vault = tok.vault_upsert(spark.createDataFrame([], "token string, value string"),
