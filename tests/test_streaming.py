@@ -62,3 +62,13 @@ def test_publish_then_consume_heartbeats(spark):
     sinks.run_until_done(consumers.consume_heartbeats(src, f"{base}/out", f"{base}/bad", f"{base}/ckpt"))
     got = sorted((r.payload_seconds for r in spark.read.parquet(f"{base}/out").collect()), key=str)
     assert got == [1704067200.25, None]
+
+
+def test_changelog_folds_to_latest_batch(spark):
+    base = run_folder(spark, "changelog")
+    sinks.write_batch(spark.createDataFrame([("a", 1), (None, 5)], "k string, v int"), 0, f"{base}/log")
+    sinks.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 1, f"{base}/log")
+    sinks.write_batch(spark.createDataFrame([("a", 3)], "k string, v int"), 1, f"{base}/log")
+    sinks.snapshot(spark, f"{base}/log", ["k"], f"{base}/snap")
+    got = sorted(map(tuple, spark.read.parquet(f"{base}/snap").collect()), key=repr)
+    assert got == sorted([("a", 3), (None, 5)], key=repr)
