@@ -10,11 +10,22 @@ from strata.operators import tokens as tok
 from strata.streaming import sinks
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string, latency_seconds double"
+VAULT_SCHEMA = "token string, value string, shard string"
+
+
+def _shard(token):
+    """Vault partition of a token: its first two characters (256 shards for hex tokens)."""
+    return F.substring(token, 1, 2)
 
 
 def seed_vault(vault: DataFrame, vault_path: str) -> None:
-    """Start a vault table from existing (token, value) rows."""
-    vault.select("token", "value").write.mode("errorifexists").parquet(vault_path)
+    """Start a vault table from existing (token, value) rows, partitioned by token shard."""
+    (vault.select("token", "value").withColumn("shard", _shard(F.col("token")))
+          .write.mode("errorifexists").partitionBy("shard").parquet(vault_path))
+
+
+def read_vault(spark: SparkSession, vault_path: str) -> DataFrame:
+    return spark.read.schema(VAULT_SCHEMA).parquet(vault_path).select("token", "value")
 
 
 def stream_issue_tokens(spark: SparkSession, requests_path: str, vault_path: str, audit_path: str,
@@ -22,9 +33,11 @@ def stream_issue_tokens(spark: SparkSession, requests_path: str, vault_path: str
                         available_now: bool = True) -> StreamingQuery:
     """Tokenize requests as they arrive and add unseen tokens to the vault.
 
-    Each micro-batch anti-joins its new tokens against the vault table and
-    appends the rest, so replaying a batch after a restart adds nothing and no
-    row is ever evicted (the vault is a table, not watermarked state).  Audit
+    Each micro-batch anti-joins its new tokens against the vault shards they
+    fall in (the vault is partitioned by the tokens' first two characters) and
+    appends the rest, so replaying a batch after a restart adds nothing, no row
+    is ever evicted (the vault is a table, not watermarked state), and a batch
+    reads only the part of the vault it can collide with.  Audit
     rows, which never hold plaintext, are written per batch idempotently.
     Assumes one writer per vault.
     """
@@ -33,11 +46,17 @@ def stream_issue_tokens(spark: SparkSession, requests_path: str, vault_path: str
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = tok.issue_tokens(tok.validate_requests(batch), key)
-        vault = spark.read.parquet(vault_path)
-        additions = tok.vault_additions(vault, checked.where(F.col("status") == tok.OK))
-        additions.write.mode("append").parquet(vault_path)
+        checked = tok.issue_tokens(tok.validate_requests(batch), key).persist()
+        fresh = checked.where(F.col("status") == tok.OK).select("token", "value")
+        # Only the shards this batch touches are read (at most 256 values).
+        shards = [r[0] for r in fresh.select(_shard(F.col("token"))).distinct().collect()]
+        if shards:
+            vault = spark.read.schema(VAULT_SCHEMA).parquet(vault_path).where(F.col("shard").isin(shards))
+            additions = tok.vault_additions(vault, fresh)
+            (additions.withColumn("shard", _shard(F.col("token")))
+                      .write.mode("append").partitionBy("shard").parquet(vault_path))
         sinks.write_batch(tok.request_audit(checked), batch_id, audit_path)
+        checked.unpersist()
 
     writer = reader.parquet(requests_path).writeStream.option("checkpointLocation", checkpoint) \
         .foreachBatch(process)

@@ -72,3 +72,26 @@ def test_changelog_folds_to_latest_batch(spark):
     sinks.snapshot(spark, f"{base}/log", ["k"], f"{base}/snap")
     got = sorted(map(tuple, spark.read.parquet(f"{base}/snap").collect()), key=repr)
     assert got == sorted([("a", 3), (None, 5)], key=repr)
+
+
+def test_token_stream_grows_vault_once_across_restart(spark):
+    from strata.functions.tokens import token_of
+    from strata.streaming import tokens as st
+    from pyspark.sql import functions as F
+
+    base = run_folder(spark, "token-stream")
+    # Made-up request bodies and an existing vault row.
+    first = spark.createDataFrame([(1, '{"value":"abc"}'), (2, "{bad"), (3, '{"value":"abc"}')],
+                                  "request_id bigint, body string")
+    second = spark.createDataFrame([(4, '{"value":"xyz"}'), (5, '{"value":"old"}')], "request_id bigint, body string")
+    existing = spark.createDataFrame([("old",)], "value string").select(
+        token_of(F.col("value"), "k").alias("token"), "value")
+    st.seed_vault(existing, f"{base}/vault")
+    for part in (first, second, second):
+        part.selectExpr("request_id", "current_timestamp() AS received_at", "body", "0.01 AS latency_seconds") \
+            .write.mode("append").parquet(f"{base}/requests")
+        sinks.run_until_done(st.stream_issue_tokens(spark, f"{base}/requests", f"{base}/vault", f"{base}/audit",
+                                                    f"{base}/ckpt", "k"))
+    vault = st.read_vault(spark, f"{base}/vault")
+    assert sorted(r.value for r in vault.collect()) == ["abc", "old", "xyz"]
+    assert vault.select("token").distinct().count() == 3
