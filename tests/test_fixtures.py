@@ -4,7 +4,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.operators import aggregate
 from strata.operators.refine import cast_amount, derive_event_date, refine_bronze, require_columns
