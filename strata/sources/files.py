@@ -35,7 +35,12 @@ CSV_WRITE = {
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """Headed CSV, every column a string; columns are matched to the header by position."""
+    """Headed CSV, every column a string; columns are matched to the header by position.
+
+    Quoted fields may hold line breaks, so files are read whole (``multiLine``)
+    and one file is one scan task; pass ``multiLine="false"`` for landing data
+    known to be single-line to let large files split.
+    """
     reader = spark.read.options(**CSV_READ).options(**options)
     if schema is not None:
         reader = reader.schema(schema)

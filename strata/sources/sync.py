@@ -51,14 +51,23 @@ def compare(source: DataFrame, destination: DataFrame, by: str) -> DataFrame:
 
 
 def incremental_sync(spark: SparkSession, src: str, dst: str, by: str = "event_date",
-                     schema=None) -> DataFrame:
+                     schema=None, since=None, until=None) -> DataFrame:
     """Copy new and changed partitions of ``src`` to ``dst``; returns the per-partition report.
 
     The completion marker is written last.  A second run finds every source
-    partition unchanged and writes no data.
+    partition unchanged and writes no data.  ``since`` / ``until`` (inclusive)
+    limit the comparison to a range of partition values, so both sides are
+    read only for those folders (partition pruning) instead of in full; the
+    NULL partition is then left out.
     """
     source = files.parquet_scan(spark, src, schema=schema)
     destination = files.parquet_scan(spark, dst, schema=schema or source.schema)
+    if since is not None:
+        source = source.where(F.col(by) >= F.lit(since))
+        destination = destination.where(F.col(by) >= F.lit(since))
+    if until is not None:
+        source = source.where(F.col(by) <= F.lit(until))
+        destination = destination.where(F.col(by) <= F.lit(until))
     # Settle the comparison before anything is written: it must describe the
     # destination as it was, not as the copy leaves it.
     report = compare(source, destination, by).checkpoint(eager=True)
