@@ -117,3 +117,30 @@ def sessions(silver: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1) ->
                     .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                          F.count("*").alias("events"), F.sum("amount").alias("total_amount"))
                     .drop("session_t"))
+
+
+def weekly_cohorts(silver: DataFrame) -> DataFrame:
+    """Customers by the week of their first event, and how many are active N weeks later.
+
+    Weeks start on Monday.  The per-customer first week comes from a grouped
+    minimum and the activity from distinct (customer, week) pairs, so the join
+    between them is at most one row per customer and week on each side.
+    """
+    rows = silver.where(F.col("customer_id").isNotNull() & F.col("event_date").isNotNull())
+    weeks = rows.select("customer_id", F.date_trunc("week", "event_date").cast("date").alias("week")).distinct()
+    first = weeks.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
+    joined = weeks.join(first, "customer_id")
+    return (joined.withColumn("weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int"))
+                  .groupBy("cohort_week", "weeks_since").agg(F.count("*").alias("customers")))
+
+
+def channel_funnel(silver: DataFrame) -> DataFrame:
+    """Views, carts and purchases per day and channel, with rates relative to views."""
+    et = F.col("event_type")
+    g = silver.groupBy("event_date", "channel").agg(
+        F.count_if(et == "view").alias("views"),
+        F.count_if(et == "add_to_cart").alias("carts"),
+        F.count_if(et == "purchase").alias("purchases"))
+    views = F.col("views")
+    return (g.withColumn("cart_rate", F.when(views > 0, F.col("carts") / views))
+             .withColumn("purchase_rate", F.when(views > 0, F.col("purchases") / views)))

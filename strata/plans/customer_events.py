@@ -351,3 +351,11 @@ def gold_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "silver_amount", (F.col("_ids") + F.col("_null_id")).alias("expected_groups"),
                     "gold_groups", "gold_amount",
                     (F.col("gold_amount") - F.col("silver_amount")).alias("difference"))
+
+
+def weekly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.weekly_cohorts(silver_rows(spark, tables_dir))
+
+
+def channel_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.channel_funnel(silver_rows(spark, tables_dir))

@@ -194,3 +194,25 @@ SELECT event_date, COUNT(*) AS silver_rows, SUM(amount) AS silver_amount,
        SUM(amount) AS gold_amount, SUM(amount) - SUM(amount) AS difference
 FROM ({SILVER}) GROUP BY event_date
 """
+
+WEEKLY_COHORTS = f"""
+WITH w AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM ({SILVER})
+           WHERE customer_id IS NOT NULL AND event_date IS NOT NULL),
+f AS (SELECT customer_id, MIN(week) AS cohort_week FROM w GROUP BY customer_id)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS weeks_since, COUNT(*) AS customers
+FROM w JOIN f USING (customer_id) GROUP BY 1, 2
+"""
+
+CHANNEL_FUNNEL = f"""
+SELECT event_date, channel,
+       COUNT(*) FILTER (WHERE event_type = 'view') AS views,
+       COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CASE WHEN COUNT(*) FILTER (WHERE event_type = 'view') > 0
+            THEN COUNT(*) FILTER (WHERE event_type = 'add_to_cart') / COUNT(*) FILTER (WHERE event_type = 'view')
+       END AS cart_rate,
+       CASE WHEN COUNT(*) FILTER (WHERE event_type = 'view') > 0
+            THEN COUNT(*) FILTER (WHERE event_type = 'purchase') / COUNT(*) FILTER (WHERE event_type = 'view')
+       END AS purchase_rate
+FROM ({SILVER}) GROUP BY event_date, channel
+"""

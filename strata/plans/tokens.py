@@ -150,3 +150,14 @@ def detokenized_gold(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY
     vault = customer_vault_pairs(silver_rows(spark, tables_dir), key)
     back = tok.detokenize(gold, "customer_token", vault, "customer_id")
     return back.select("customer_id", "event_date", "total_amount", "found")
+
+
+def latency_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 answer latency per UTC day, for requests and lookups separately."""
+    from strata.operators import approx
+
+    req = read_table(spark, tables_dir, "token_requests").select(
+        F.lit("request").alias("source"), parsing.utc_date(F.col("received_at")).alias("day"), "latency_seconds")
+    look = read_table(spark, tables_dir, "token_lookups").select(
+        F.lit("lookup").alias("source"), parsing.utc_date(F.col("requested_at")).alias("day"), "latency_seconds")
+    return approx.quantile_estimates(req.unionByName(look), ["day", "source"], "latency_seconds")

@@ -57,3 +57,21 @@ def test_sample_bound_and_repeatability(spark):
         assert abs(c - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     again = ce.silver_sample(spark, tables_dir(), seed=7)
     assert sorted(map(tuple, sample.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
+
+
+def test_latency_quantiles_rank_rule(spark):
+    from strata.plans import tokens as tp
+    _, rows = duck("""SELECT day, source, list(x ORDER BY x) FROM (
+        SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, 'request' AS source, latency_seconds AS x
+        FROM token_requests UNION ALL
+        SELECT CAST(timezone('UTC', requested_at) AS DATE), 'lookup', latency_seconds FROM token_lookups)
+        WHERE x IS NOT NULL GROUP BY 1, 2""")
+    values = {(d, s): xs for d, s, xs in rows}
+    got = tp.latency_quantiles_daily(spark, tables_dir()).collect()
+    assert len(got) == len(values)
+    for r in got:
+        xs = values[(r.day, r.source)]
+        n = len(xs)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)

@@ -52,3 +52,11 @@ def test_partition_stats_rows_match(spark):
 
 def test_gold_balances_silver(spark):
     assert_same_rows(ce.gold_balance_check(spark, tables_dir()), sql.GOLD_BALANCE)
+
+
+def test_weekly_cohorts(spark):
+    assert_same_rows(ce.weekly_cohorts(spark, tables_dir()), sql.WEEKLY_COHORTS)
+
+
+def test_channel_funnel(spark):
+    assert_same_rows(ce.channel_funnel(spark, tables_dir()), sql.CHANNEL_FUNNEL)
