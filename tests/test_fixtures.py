@@ -185,3 +185,15 @@ def test_profile_records_write_metrics(spark):
     from tests.conftest import tables_dir
     df = ce.silver_profile(spark, tables_dir("odd"))
     assert {r.column_name for r in df.collect()} >= {"customer_id", "amount", "event_date"}
+
+
+def test_command_line_runs_landing_to_gold(spark):
+    from strata import cli
+
+    landing = _landing(spark, DIRTY_CSV)
+    out = run_folder(spark, "cli")
+    assert cli.main(["bronze-to-silver", "--bronze", landing, "--silver", f"{out}/silver"]) == 0
+    assert cli.main(["silver-to-gold", "--silver", f"{out}/silver", "--gold", f"{out}/gold", "--gated",
+                     "--warehouse-table", f"{out}/wh", "--warehouse", "TRUE"]) == 0
+    assert spark.read.parquet(f"{out}/gold").count() == 5
+    assert spark.read.parquet(f"{out}/wh").count() == 5
