@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
     if args.job == "bronze-to-silver":

@@ -65,6 +65,7 @@ def leading_date(c: Column) -> Column:
 
 
 def strict_leading_date(c: Column, name: str) -> Column:
+    """Like :func:`leading_date` but stops the job at the first unreadable text."""
     parsed = leading_date(c)
     return F.when(
         c.isNotNull() & parsed.isNull(),

@@ -26,6 +26,7 @@ def utf8_text(payload: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """Whether a VARIANT holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
@@ -35,10 +36,12 @@ def member(v: Column, name: str) -> Column:
 
 
 def member_type(v: Column, name: str) -> Column:
+    """The JSON type of a member, as Spark's type name."""
     return F.schema_of_variant(member(v, name))
 
 
 def has_member(v: Column, name: str) -> Column:
+    """Whether the object has the member (JSON null counts)."""
     return member(v, name).isNotNull()
 
 

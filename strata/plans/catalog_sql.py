@@ -65,6 +65,7 @@ _TTL = "'^\\+([0-9]+)(MINUTE|HOUR|DAY|MONTH|YEAR)S?$'"
 
 
 def live_docs_sql(source: str, as_of: str = "2024-03-01 00:00:00+00") -> str:
+    """Documents alive at ``as_of`` from a source statement, with their expiry."""
     return f"""
 WITH d AS (SELECT *, COALESCE("timestamp", TIMESTAMPTZ '{as_of}') AS ts,
                   CAST(regexp_extract(ttl, {_TTL}, 1) AS BIGINT) AS n, regexp_extract(ttl, {_TTL}, 2) AS unit

@@ -48,6 +48,7 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, on
 
 
 def read_silver(spark: SparkSession, silver_path: str, merge_schema: bool = False) -> DataFrame:
+    """Silver read back with its fixed schema; event_date comes from the folder names."""
     return files.parquet_scan(spark, silver_path, schema=None if merge_schema else SILVER_SCHEMA,
                               merge_schema=merge_schema)
 
@@ -129,6 +130,7 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold (daily totals per customer) computed from the landing rows, without writing."""
     return aggregate.daily_customer_total(silver_rows(spark, tables_dir))
 
 
@@ -199,6 +201,7 @@ def silver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every problem of every landing row, written to a quarantine table while silver gets every row."""
     folder = run_folder(spark, "quarantine")
     quarantine(spark, bronze_rows(spark, tables_dir), f"{folder}/silver", f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
@@ -231,58 +234,72 @@ def gold_through_jdbc(spark: SparkSession, tables_dir: str, url: str | None = No
 # --- reports over silver and gold ------------------------------------------------------
 
 def landing_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: rows, unreadable amounts and dates, and the event dates it carries."""
     return quality.file_manifest(bronze_rows(spark, tables_dir))
 
 
 def duplicate_landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows that occur more than once with every column equal."""
     return quality.exact_duplicates(bronze_rows(spark, tables_dir))
 
 
 def resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events delivered in more than one landing file."""
     return quality.resent_events(bronze_rows(spark, tables_dir))
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that landed in a file dated after the event date, by ingest and event date."""
     return quality.late_arrivals(silver_rows(spark, tables_dir))
 
 
 def hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events by the hour of day written in the event time, and by event type."""
     return quality.hourly_histogram(bronze_rows(spark, tables_dir))
 
 
 def refund_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases against refunds per customer, by count and amount."""
     return customers.refund_ratio(silver_rows(spark, tables_dir))
 
 
 def spend_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer days more than three standard deviations from the customer's mean daily spend."""
     return customers.daily_outliers(gold_rows(spark, tables_dir))
 
 
 def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer sessions: events separated by no more than thirty minutes."""
     return customers.sessions(silver_rows(spark, tables_dir))
 
 
 def activity_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime first and last day, active days, events and spend per customer."""
     return customers.activity_summary(silver_rows(spark, tables_dir))
 
 
 def channel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event counts and amounts per day and channel, per day, and overall."""
     return aggregate.channel_rollup(silver_rows(spark, tables_dir))
 
 
 def top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-spending customers of each day."""
     return customers.top_per_day(gold_rows(spark, tables_dir))
 
 
 def spend_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's daily spend against their previous active day."""
     return customers.day_over_day(gold_rows(spark, tables_dir))
 
 
 def running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative spend per customer up to each active day."""
     return customers.running_total(gold_rows(spark, tables_dir))
 
 
 def rolling_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day trailing spend and active days per customer and active day."""
     return customers.rolling_total(gold_rows(spark, tables_dir), 7)
 
 
@@ -297,22 +314,26 @@ def gold_in_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per event date (HyperLogLog++)."""
     return approx.distinct_estimate(silver_rows(spark, tables_dir), ["event_date"], "customer_id",
                                     out="est_customers")
 
 
 def amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per event date."""
     silver = silver_rows(spark, tables_dir).where(F.col("event_date").isNotNull())
     return approx.quantile_estimates(silver, ["event_date"], "amount")
 
 
 def heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with a large share of all events, found in one bounded-memory pass."""
     items, total = approx.heavy_hitters(silver_rows(spark, tables_dir), "customer_id")
     return items.select(F.col("item").alias("customer_id"), F.col("est").cast("double").alias("est_events"),
                         (F.col("est") / F.lit(total)).alias("share"))
 
 
 def silver_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """A seeded one-percent Bernoulli sample of silver, the same rate on every date."""
     return approx.bernoulli_sample(silver_rows(spark, tables_dir), fraction, seed)
 
 
@@ -354,8 +375,10 @@ def gold_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by the week of their first event and how many are active each later week."""
     return customers.weekly_cohorts(silver_rows(spark, tables_dir))
 
 
 def channel_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, carts and purchases per day and channel, with rates relative to views."""
     return customers.channel_funnel(silver_rows(spark, tables_dir))

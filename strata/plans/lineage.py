@@ -13,27 +13,33 @@ CUSTOMER_SILVER = "s3a://refined/customer_events/"
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lineage events table."""
     return read_table(spark, tables_dir, "lineage_events")
 
 
 def run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end, final state and duration of every finished run."""
     return lineage.run_durations(events(spark, tables_dir))
 
 
 def job_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job: runs completed, failed, aborted or unfinished, and the failure rate."""
     return lineage.job_outcomes(events(spark, tables_dir))
 
 
 def dataset_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each dataset was last written by a completed run, by how many jobs and runs."""
     return lineage.dataset_writers(events(spark, tables_dir))
 
 
 def upstream_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (dataset, upstream) pair joined by a path in the dataset graph, with shortest hops."""
     closure = lineage.upstream_closure(lineage.dataset_edges(events(spark, tables_dir)))
     return closure.select("dataset", "upstream", F.col("hops").cast("int"))
 
 
 def downstream_impact(spark: SparkSession, tables_dir: str, source: str = CUSTOMER_SILVER) -> DataFrame:
+    """Datasets reachable from ``source`` in the dataset graph, with hops and writer jobs."""
     ev = events(spark, tables_dir)
     reach = lineage.downstream_of(lineage.dataset_edges(ev), source)
     writers = lineage.dataset_writers(ev).select("dataset", F.col("writer_jobs").alias("jobs"))
@@ -42,4 +48,5 @@ def downstream_impact(spark: SparkSession, tables_dir: str, source: str = CUSTOM
 
 
 def source_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets read by completed runs but never written by one."""
     return lineage.source_datasets(events(spark, tables_dir))

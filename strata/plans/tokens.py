@@ -55,6 +55,7 @@ def _resolved(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
 # --- named jobs -----------------------------------------------------------------------
 
 def issued_tokens(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Validate requests, issue tokens, grow the vault and write the audit; returns request statuses."""
     folder = run_folder(spark, "token-issue")
     return issue(spark, read_table(spark, tables_dir, "token_requests"),
                  read_table(spark, tables_dir, "token_vault").select("token", "value"), key, folder)
@@ -78,11 +79,13 @@ def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Audit rows for every request and every failed lookup, with tokens and never plaintext."""
     checked = tok.issue_tokens(tok.validate_requests(read_table(spark, tables_dir, "token_requests")), key)
     return tok.token_audit(checked, _resolved(spark, tables_dir, key))
 
 
 def vault_problems(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Vault rows with a missing value or a token that does not match the current key."""
     return tok.vault_problems(read_table(spark, tables_dir, "token_vault"), key)
 
 
@@ -95,12 +98,14 @@ def token_reuse(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) ->
 
 
 def lookup_misses_daily(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Daily lookups, misses and miss rate."""
     resolved = _resolved(spark, tables_dir, key).withColumn("day", parsing.utc_date(F.col("requested_at")))
     g = resolved.groupBy("day").agg(F.count("*").alias("lookups"), F.count_if(~F.col("found")).alias("misses"))
     return g.withColumn("miss_rate", F.col("misses") / F.col("lookups"))
 
 
 def request_statuses_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily token requests by validation status."""
     checked = tok.validate_requests(read_table(spark, tables_dir, "token_requests"))
     return (checked.withColumn("day", parsing.utc_date(F.col("received_at")))
                    .groupBy("day", "status").agg(F.count("*").alias("requests")))

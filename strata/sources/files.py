@@ -48,6 +48,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def csv_write(df: DataFrame, path: str, mode: str = "append", **options) -> None:
+    """Write headed CSV that keeps text exactly (no trimming, RFC 4180 quoting)."""
     df.write.options(**CSV_WRITE).options(**options).mode(mode).csv(path)
 
 
@@ -101,6 +102,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the Hadoop file system API."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 

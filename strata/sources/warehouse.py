@@ -34,6 +34,7 @@ def warehouse_append(df: DataFrame, table: str, fmt: str = "parquet", setting: s
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Join condition matching every key column, NULL equal to NULL."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])

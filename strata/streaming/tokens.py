@@ -25,6 +25,7 @@ def seed_vault(vault: DataFrame, vault_path: str) -> None:
 
 
 def read_vault(spark: SparkSession, vault_path: str) -> DataFrame:
+    """The vault as (token, value) rows."""
     return spark.read.schema(VAULT_SCHEMA).parquet(vault_path).select("token", "value")
 
 
