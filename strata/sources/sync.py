@@ -61,7 +61,10 @@ def incremental_sync(spark: SparkSession, src: str, dst: str, by: str = "event_d
     NULL partition is then left out.
     """
     source = files.parquet_scan(spark, src, schema=schema)
-    destination = files.parquet_scan(spark, dst, schema=schema or source.schema)
+    if files.path_exists(spark, dst):
+        destination = files.parquet_scan(spark, dst, schema=schema or source.schema)
+    else:  # a first sync: the destination starts empty
+        destination = spark.createDataFrame([], source.schema)
     if since is not None:
         source = source.where(F.col(by) >= F.lit(since))
         destination = destination.where(F.col(by) >= F.lit(since))
