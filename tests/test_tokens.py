@@ -104,3 +104,13 @@ def test_grouped_latency_histogram_counts_never_decrease(spark):
         counts = [r.cumulative_count for r in rows if r.svc == svc]
         assert counts == sorted(counts) and len(counts) == 11
     assert {(r.svc, r.total_count) for r in rows} == {("a", 2), ("b", 1)}
+
+
+def test_equal_values_get_equal_tokens_whatever_the_spelling(spark):
+    # Made-up bodies that all carry the same value, spelled differently.
+    bodies = ['{"value":"Zoë"}', '{"x":1,"value":"Zo\\u00eb"}', '{ "value" : "Zoë", "y": [1,2] }']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id int, body string")
+    rows = tok.issue_tokens(tok.validate_requests(df), "fixture-key").collect()
+    assert {r.status for r in rows} == {"ok"}
+    assert len({r.token for r in rows}) == 1
+    assert rows[0].token == hmac.new(b"fixture-key", "Zoë".encode(), hashlib.sha256).hexdigest()
