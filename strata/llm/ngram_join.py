@@ -12,6 +12,7 @@ components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -179,10 +180,14 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, block: int
     documents = described.where("key IS NULL").drop("key")
     nodes = documents.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"))
 
-    # Sets that share a key meet in the block of the smallest set with that key.
+    # Sets that share a key meet in the block of the smallest set with that key, unless no
+    # other one there has a size near enough.  Sizes are compared by their logarithms.
+    keys = described.where("key IS NOT NULL").select("key", "node", F.round(1e6 * F.log("n_shingles")).cast("long").alias("size"))
+    reach = math.ceil(1e6 * math.log(100 / percent)) + 2
+    alike = F.count("*").over(Window.partitionBy("key").orderBy("size").rangeBetween(-reach, reach))
     smallest = F.min("node").over(Window.partitionBy("key"))
-    met = described.where("key IS NOT NULL").select("node", smallest.alias("root")).where("node <> root").distinct()
-    met = stored(met.unionByName(met.select(F.col("root").alias("node"), "root").distinct()), "blocks")
+    met = stored(keys.select("node", smallest.alias("root"), alike.alias("alike")).where("alike > 1")
+                     .select("node", "root").distinct(), "blocks")
     wanted = met.select("node").distinct().join(nodes, "node").select("node", F.col("first_doc").alias("doc_id"))
     sets = docs.join(wanted, "doc_id").select("node", "text").mapInArrow(rebuild_sets(width), "node long, hashes binary")
 
