@@ -34,14 +34,15 @@ class ContextTree:
     lengths: np.ndarray      # [context * number of symbols + symbol, language], in nats
 
 
-def contexts(symbols: np.ndarray, starts: np.ndarray, count: int) -> list[np.ndarray]:
+def contexts(symbols: np.ndarray, starts: np.ndarray, count: int) -> Iterator[np.ndarray]:
     """For each position the last 0, 1, ... DEPTH symbols as one number; a text's start is preceded by symbol 0."""
-    before, out = symbols, [np.zeros(len(symbols), np.int32)]
+    before, last = symbols, np.zeros(len(symbols), np.int32)
+    yield last
     for k in range(DEPTH):
         before = np.concatenate([before[:1] * 0, before[:-1]])
         before[starts] = 0
-        out.append(out[-1] + before.astype(np.int32) * count ** k)
-    return out
+        last = last + before.astype(np.int32) * count ** k
+        yield last
 
 
 def fit_contexts(sample: pd.DataFrame, least: int = 48) -> ContextTree:
@@ -86,7 +87,7 @@ def code_lengths(tree: ContextTree, data: np.ndarray, bounds: np.ndarray) -> np.
     count = int(tree.symbols.max()) + 1
     here = tree.symbols[data]
     starts = bounds[:-1][np.diff(bounds) > 0]
-    last = contexts(here, starts, count)[-1]
+    *_, last = contexts(here, starts, count)
     return sums_between(tree.lengths[tree.deepest[last] * count + here], bounds)
 
 

@@ -15,8 +15,8 @@ from strata.llm import byte_bpe as bpe
 from strata.llm import html_extraction, language_id, line_rules, ngram_join, packing, passage_quality, sharding, vector_search, warc
 from strata.llm.labelled import held_out, sample_texts
 
-#: Training documents per language or quality label, and the longest text among them.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1_500, 64_000
+#: Training documents per language and per quality label, and the longest text among them.
+LANGUAGE_DOCUMENTS, QUALITY_DOCUMENTS, SAMPLE_BYTES = 500, 1_500, 64_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def page_model(spark: SparkSession) -> html_extraction.PageModel:
 def language_tree(spark: SparkSession, tables_dir: str) -> language_id.ContextTree:
     """Byte statistics of the documents' languages, from those not held out."""
     docs = table(spark, tables_dir, "documents")
-    return language_id.fit_contexts(sample_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), SAMPLE_DOCUMENTS, SAMPLE_BYTES))
+    return language_id.fit_contexts(sample_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), LANGUAGE_DOCUMENTS, SAMPLE_BYTES))
 
 
 def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality, learned from labelled documents that are not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = passage_quality.fit_quality(sample_texts(docs, labels, SAMPLE_DOCUMENTS, SAMPLE_BYTES))
+    weights = passage_quality.fit_quality(sample_texts(docs, labels, QUALITY_DOCUMENTS, SAMPLE_BYTES))
     scored = passage_quality.score_quality(docs, weights)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
