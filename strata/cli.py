@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
                           warehouse_setting=args.warehouse, warehouse_format=args.warehouse_format,
                           gated=args.gated)
     elif args.job == "sync":
-        report = sync.incremental_sync(spark, args.source, args.destination, schema=ce.SILVER_SCHEMA,
+        report = sync.incremental_sync(spark, args.source, args.destination, schema=ce.silver_schema(spark, args.source),
                                        since=args.since, until=args.until)
         for row in report.orderBy("event_date").collect():
             print(json.dumps(row.asDict(), default=str))

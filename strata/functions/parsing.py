@@ -19,7 +19,7 @@ NEG_INF_TEXT = r"^(?i)-infinity$"
 LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:$|[ T])"
 # Date, ' ' or 'T', then a clock time.
 LEADING_DATE_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-PLAIN_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PLAIN_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # The ingest date folder of a landing file: .../customer/<yyyy-MM-dd>/...
 INGEST_FOLDER = r"customer/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
 
@@ -57,10 +57,10 @@ def strict_double(c: Column, name: str) -> Column:
 
 
 def leading_date(c: Column) -> Column:
-    """The valid yyyy-MM-dd written at the start of a (trimmed) timestamp text, no zone shift."""
+    """The valid yyyy-MM-dd written at the start of a (trimmed) timestamp text, no zone shift.  There is no year 0000."""
     t = strip_space(c)
     head = F.substring(t, 1, 10)
-    ok = head.rlike(ISO_DATE) & F.substring(t, 11, 1).isin("", " ", "T")
+    ok = head.rlike(ISO_DATE) & ~head.startswith("0000") & F.substring(t, 11, 1).isin("", " ", "T")
     return F.when(ok, head.try_cast("date"))
 
 

@@ -15,8 +15,15 @@ NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; NULL when the text is NULL or not valid JSON.
+
+    The parser stops after the first value, so the text is read as the first of
+    two list items: anything after it then breaks the list or moves the second
+    item.  An object that repeats a member counts as invalid.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def utf8_text(payload: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
@@ -47,21 +48,29 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, on
     ingest(files.csv_scan(spark, bronze_path, **csv_options), silver_path, on_error)
 
 
-def read_silver(spark: SparkSession, silver_path: str, merge_schema: bool = False) -> DataFrame:
-    """Silver read back with its fixed schema; event_date comes from the folder names."""
-    return files.parquet_scan(spark, silver_path, schema=None if merge_schema else SILVER_SCHEMA,
-                              merge_schema=merge_schema)
+def silver_schema(spark: SparkSession, silver_path: str) -> StructType:
+    """Silver's known columns, then whatever else its files hold, then event_date.
+
+    The schemas of all files are merged, so columns that later landing files added
+    are there too.  event_date is a date even when the only partition is the NULL
+    one.  A table without files has the known columns.
+    """
+    try:
+        there = files.parquet_scan(spark, silver_path, merge_schema=True).schema
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return SILVER_SCHEMA
+    added = [f for f in there.fields if f.name not in SILVER_SCHEMA.names]
+    return StructType([*SILVER_SCHEMA.fields[:-1], *added, SILVER_SCHEMA.fields[-1]])
 
 
-def read_silver_merged(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Silver whose later appends added columns: file schemas are merged on read.
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Silver read back with every column of its files; event_date comes from the folder names.
 
-    Columns missing from older files read as NULL, and the partition column is
-    typed as a date even when the only partition is the NULL one.
+    Columns missing from older files read as NULL.
     """
-    df = files.parquet_scan(spark, silver_path, merge_schema=True)
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                       for f in SILVER_SCHEMA.fields])
+    return files.parquet_scan(spark, silver_path, schema=silver_schema(spark, silver_path))
 
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, warehouse_table: str | None = None,
@@ -334,7 +343,9 @@ def heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """A seeded one-percent Bernoulli sample of silver, the same rate on every date."""
-    return approx.bernoulli_sample(silver_rows(spark, tables_dir), fraction, seed)
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    rows = refine_bronze(bronze_rows(spark, tables_dir).withColumns(place), LENIENT)
+    return approx.bernoulli_sample(rows, fraction, seed, list(place)).drop(*place)
 
 
 def silver_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

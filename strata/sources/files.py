@@ -141,8 +141,10 @@ def dataset_copy(spark: SparkSession, src: str, dst: str, fmt: str = "csv",
         src_df = csv_scan(spark, src, schema=schema, recursiveFileLookup="true", **options)
         csv_write(src_df, dst, mode="errorifexists")
         return csv_scan(spark, dst, schema=schema)
-    src_df = spark.read.format(fmt).option("recursiveFileLookup", "true").options(**options).load(src)
-    src_df.write.format(fmt).mode("errorifexists").save(dst)
+    # Columns that only folder names hold are lost by a recursive read; the copy is partitioned by them again.
+    src_df = spark.read.format(fmt).options(**options).load(src)
+    inside = spark.read.format(fmt).option("recursiveFileLookup", "true").options(**options).load(src).columns
+    src_df.write.format(fmt).mode("errorifexists").partitionBy(*[c for c in src_df.columns if c not in inside]).save(dst)
     return spark.read.format(fmt).load(dst)
 
 

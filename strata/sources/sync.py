@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.sizing import bounded_broadcast
 from strata.sources import files
 
 STATUSES = ("copied_new", "copied_changed", "unchanged", "kept_extra")
@@ -76,8 +75,6 @@ def incremental_sync(spark: SparkSession, src: str, dst: str, by: str = "event_d
     report = compare(source, destination, by).checkpoint(eager=True)
     to_copy = report.where(F.col("status").isin("copied_new", "copied_changed")).select(by)
     if not to_copy.isEmpty():
-        # One row per partition value (a date); broadcast after a size check.
-        to_copy = bounded_broadcast(to_copy)
         changed = source.join(to_copy, source[by].eqNullSafe(to_copy[by]), "left_semi")
         files.partitions_overwrite(changed.select(*source.columns), dst, by)
     files.write_marker(spark, dst)

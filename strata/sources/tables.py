@@ -4,31 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables at least this large are worth spreading over all cores when their
-# files split into fewer scan tasks than there are cores.
-SPREAD_MIN_BYTES = 256 * 1024
 
-
-def _bytes_on_disk(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one raw table.
-
-    A Parquet file splits into scan tasks by row group, so a table stored as a
-    few large row groups is scanned by a few tasks however many cores there
-    are.  With ``spread`` such a table (if not tiny) is redistributed
-    round-robin over the session's parallelism before any per-row work.  Large
-    tables made of many files already scan in parallel and are left alone.
-    """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores and _bytes_on_disk(spark, path) >= SPREAD_MIN_BYTES:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one raw table."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -60,3 +60,21 @@ def test_weekly_cohorts(spark):
 
 def test_channel_funnel(spark):
     assert_same_rows(ce.channel_funnel(spark, tables_dir()), sql.CHANNEL_FUNNEL)
+
+
+def test_added_columns_survive_every_step(spark, tmp_path):
+    """A landing column that silver did not have before reaches reads, compaction and copies."""
+    from strata.sources import files
+
+    first = spark.createDataFrame([("1", "2024-01-01 10:00:00", "1.5")], "customer_id string, event_ts string, amount string")
+    later = first.selectExpr("*", "'gold' AS tier")
+    silver = str(tmp_path / "silver")
+    ce.ingest(first, silver)
+    ce.ingest(later, silver)
+    ce.compact(spark, silver, str(tmp_path / "compacted"))
+    copied = files.dataset_copy(spark, silver, str(tmp_path / "copied"), "parquet", mergeSchema="true")
+    for rows in (ce.read_silver(spark, silver), ce.read_silver(spark, str(tmp_path / "compacted")),
+                 ce.read_silver(spark, str(tmp_path / "copied"))):
+        assert sorted(r["tier"] or "" for r in rows.collect()) == ["", "gold"]
+        assert {str(r["event_date"]) for r in rows.collect()} == {"2024-01-01"}
+    assert "event_date" in copied.columns

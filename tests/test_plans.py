@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 def _silver(spark):
-    return refine_bronze(read_table(spark, tables_dir(), "bronze_events", spread=False), "null")
+    return refine_bronze(read_table(spark, tables_dir(), "bronze_events"), "null")
 
 
 def test_gold_has_one_shuffle_and_partial_aggregation(spark):
