@@ -69,7 +69,7 @@ def fit_contexts(sample: pd.DataFrame, least: int = 48) -> ContextTree:
         node[kept] = np.arange(len(kept))
         inside = node[context] >= 0
         cell = (node[context[inside]] * count + here[inside]) * len(languages) + language[inside]
-        n = np.bincount(cell, minlength=len(kept) * count * len(languages)).reshape(len(kept), count, -1)
+        n = np.bincount(cell, minlength=len(kept) * count * len(languages)).reshape(len(kept), count, len(languages))
         total, kinds = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True)
         if depth:
             shorter = np.concatenate(lengths)[deepest[kept % count ** (depth - 1)]]
@@ -79,7 +79,7 @@ def fit_contexts(sample: pd.DataFrame, least: int = 48) -> ContextTree:
         fallback = np.tile(deepest, count) if depth else deepest
         deepest = np.where(node >= 0, node + sum(map(len, lengths[:-1])), fallback)
     return ContextTree(languages, symbols, deepest.astype(np.int32),
-                       np.concatenate(lengths).reshape(-1, len(languages)).astype(np.float32))
+                       np.concatenate([x.reshape(len(x) * count, len(languages)) for x in lengths]).astype(np.float32))
 
 
 def code_lengths(tree: ContextTree, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -94,9 +94,12 @@ def code_lengths(tree: ContextTree, data: np.ndarray, bounds: np.ndarray) -> np.
 def identify_language(docs: DataFrame, tree: ContextTree, text_column: str = "text") -> DataFrame:
     """Add lang_pred and score (0 to 1, how much likelier than the other languages) to every document.
 
-    A text that is NULL or has no letter is ``und`` with score 0.  The new columns
+    A text that is NULL or has no letter is ``und`` with score 0, and so is every
+    text if no language was learned.  The new columns
     replace columns of the same names; all others stay.
     """
+    if not tree.languages:
+        return docs.withColumn("lang_pred", F.lit("und")).withColumn("score", F.lit(0.0))
     docs = docs.drop("lang_pred", "score").withColumn("_letter", F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)))
     kept = docs.drop("_letter").schema
     schema = StructType([*kept.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
