@@ -52,7 +52,7 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
 
 def build_encoder(ranks: dict[bytes, int]) -> RememberingEncoder:
     return RememberingEncoder(build_tokenizer(ranks), lambda piece: [spell(w.encode()) for w in WORDS.findall(piece)],
-                              leading_space=True, most=500_000)
+                              leading_space=True)
 
 
 class ByteTable:

@@ -34,27 +34,37 @@ def spell(token: bytes) -> str:
 
 
 class Remembered(dict):
-    """Ids by piece or word; a missing one is encoded when it is first asked for."""
+    """Ids by piece or word; a missing one is encoded when it is first asked for.
+
+    Entries age together: those not asked for between two calls of ``age`` are
+    forgotten, so frequent ones stay while rare ones make room.
+    """
 
     def __init__(self, encode: Callable[[str], bytes | None]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, key: str) -> bytes | None:
-        ids = self[key] = self.encode(key)
+        ids = self.older.get(key)
+        if ids is None:
+            ids = self.encode(key)
+        self[key] = ids
         return ids
 
+    def age(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
 
 class RememberingEncoder:
     """Encodes texts to packed little-endian 32-bit ids, remembering pieces and words.
 
     ``split`` lists the words of a plain piece exactly as the tokenizer's own
     normaliser and pre-tokeniser do; other pieces go through the tokenizer
-    whole.  What is remembered is forgotten when it reaches ``most`` entries, so
-    memory stays bounded.
+    whole.  Entries age when there are more than ``most``, so memory stays bounded.
     """
 
-    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], leading_space: bool, most: int = 700_000):
+    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], leading_space: bool, most: int = 200_000):
         self.tokenizer, self.split, self.leading_space, self.most = tokenizer, split, leading_space, most
         self.words = Remembered(self.word)
         self.first = Remembered(self.piece)
@@ -67,7 +77,11 @@ class RememberingEncoder:
         return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word)])
 
     def piece(self, piece: str) -> bytes:
-        return self.whole(piece) if PLAIN.search(piece) else b"".join([self.words[w] for w in self.split(piece)])
+        if not piece.isascii() and PLAIN.search(piece):
+            return self.whole(piece)
+        words = self.split(piece)
+        # A piece of one word is remembered as a piece already.
+        return self.word(words[0]) if len(words) == 1 else b"".join([self.words[w] for w in words])
 
     def spaced(self, piece: str) -> bytes | None:
         """Ids of a piece after a space; None beside more white space, whose run only the whole text shows."""
@@ -86,5 +100,5 @@ class RememberingEncoder:
             ids = b"".join(map(self.later.__getitem__, text.replace("\n", " ").split(" ")))
         for known in (self.first, self.later, self.words):
             if len(known) > self.most:
-                known.clear()
+                known.age()
         return ids
