@@ -105,7 +105,7 @@ def pieces_of(tokenizer_file: str, capacity: int, end_id: int):
         def split(piece: str) -> list[str]:
             return [spell(w.encode()) for w in WORDS.findall(piece.lower())]
 
-        return RememberingEncoder(tokenizer, split, leading_space=False)
+        return RememberingEncoder(tokenizer, split, leading_space=False, most=400_000)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_cache(f"encoder {name}", build)

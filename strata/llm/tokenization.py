@@ -64,7 +64,7 @@ class RememberingEncoder:
     whole.  Entries age when there are more than ``most``, so memory stays bounded.
     """
 
-    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], leading_space: bool, most: int = 200_000):
+    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], leading_space: bool, most: int = 300_000):
         self.tokenizer, self.split, self.leading_space, self.most = tokenizer, split, leading_space, most
         self.words = Remembered(self.word)
         self.first = Remembered(self.piece)
