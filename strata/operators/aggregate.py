@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,18 +61,17 @@ def channel_rollup(silver: DataFrame) -> DataFrame:
 
 
 def dataset_profile(df: DataFrame) -> DataFrame:
-    """Per column: row count, NULLs and distinct non-NULL values, in one aggregate.
+    """Per column: row count, NULLs and distinct non-NULL values.
 
-    Distinct counts are exact; Spark normalises NaN and -0.0 in distinct keys,
-    so all NaNs are one value and -0.0 equals 0.0.
+    Each column is grouped by its own values, which reads that column alone and
+    combines repeats before the shuffle.  Distinct counts are exact; grouping
+    normalises NaN and -0.0, so all NaNs are one value and -0.0 equals 0.0.
     """
-    cols = df.columns
-    aggs = [F.count("*").alias("rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
-    return wide.select(
-        F.expr(f"stack({len(cols)}, {stack}) as (column_name, nulls, distinct_values)"), "rows"
-    ).select("column_name", "rows", "nulls", "distinct_values")
+    def profile(name: str) -> DataFrame:
+        values = df.select(F.col(f"`{name}`").alias("v")).groupBy("v").agg(F.count("*").alias("n"))
+        return values.agg(
+            F.lit(name).alias("column_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("v").alias("distinct_values"))
+
+    return reduce(DataFrame.unionAll, map(profile, df.columns))

@@ -117,7 +117,8 @@ def rekeyed_vault(spark: SparkSession, tables_dir: str, new_key: str = SAMPLE_NE
     mapping = tok.rekey(read_table(spark, tables_dir, "token_vault"), new_key)
     mapping.write.parquet(f"{folder}/mapping")
     back = spark.read.parquet(f"{folder}/mapping")
-    back.select(F.col("new_token").alias("token"), "value").write.parquet(f"{folder}/vault")
+    # A value stored under several older keys has one new token.
+    back.select(F.col("new_token").alias("token"), "value").dropDuplicates(["token"]).write.parquet(f"{folder}/vault")
     return back
 
 
