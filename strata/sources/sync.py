@@ -49,15 +49,37 @@ def compare(source: DataFrame, destination: DataFrame, by: str) -> DataFrame:
                     F.col("s.rows").alias("source_rows"), F.col("d.rows").alias("_dest_rows"))
 
 
+def compare_totals(source: DataFrame, destination: DataFrame, by: str, key: str = "customer_id",
+                   total: str = "total_amount", tolerance: float = 0.005) -> DataFrame:
+    """Like :func:`compare` for tables with one row per key and partition, allowing for rounding.
+
+    A full rebuild adds amounts in another order, so totals less than
+    ``tolerance`` apart are equal, as are two NULLs or two NaNs.
+    """
+    s = source.select(by, key, total, F.lit(True).alias("here")).alias("s")
+    d = destination.select(by, key, total, F.lit(True).alias("here")).alias("d")
+    j = s.join(d, F.col(f"s.{by}").eqNullSafe(F.col(f"d.{by}")) & F.col(f"s.{key}").eqNullSafe(F.col(f"d.{key}")), "full")
+    ours, theirs = F.col(f"s.{total}"), F.col(f"d.{total}")
+    close = ours.eqNullSafe(theirs) | F.coalesce(F.abs(ours - theirs) < tolerance, F.lit(False))
+    both = F.col("s.here").isNotNull() & F.col("d.here").isNotNull()
+    g = j.groupBy(F.coalesce(f"s.{by}", f"d.{by}").alias(by)).agg(
+        F.count("s.here").alias("_source_rows"), F.count("d.here").alias("_dest_rows"), F.every(both & close).alias("_equal"))
+    status = (F.when(F.col("_dest_rows") == 0, "copied_new").when(F.col("_source_rows") == 0, "kept_extra")
+               .when(F.col("_equal"), "unchanged").otherwise("copied_changed"))
+    return g.select(by, status.alias("status"), F.when(F.col("_source_rows") > 0, F.col("_source_rows")).alias("source_rows"),
+                    "_dest_rows")
+
+
 def incremental_sync(spark: SparkSession, src: str, dst: str, by: str = "event_date",
-                     schema=None, since=None, until=None) -> DataFrame:
+                     schema=None, since=None, until=None, comparison=compare) -> DataFrame:
     """Copy new and changed partitions of ``src`` to ``dst``; returns the per-partition report.
 
     The completion marker is written last.  A second run finds every source
     partition unchanged and writes no data.  ``since`` / ``until`` (inclusive)
     limit the comparison to a range of partition values, so both sides are
     read only for those folders (partition pruning) instead of in full; the
-    NULL partition is then left out.
+    NULL partition is then left out.  ``comparison`` decides which partitions
+    differ: :func:`compare` or :func:`compare_totals`.
     """
     source = files.parquet_scan(spark, src, schema=schema)
     if files.path_exists(spark, dst):
@@ -72,7 +94,7 @@ def incremental_sync(spark: SparkSession, src: str, dst: str, by: str = "event_d
         destination = destination.where(F.col(by) <= F.lit(until))
     # Settle the comparison before anything is written: it must describe the
     # destination as it was, not as the copy leaves it.
-    report = compare(source, destination, by).checkpoint(eager=True)
+    report = comparison(source, destination, by).checkpoint(eager=True)
     to_copy = report.where(F.col("status").isin("copied_new", "copied_changed")).select(by)
     if not to_copy.isEmpty():
         changed = source.join(to_copy, source[by].eqNullSafe(to_copy[by]), "left_semi")

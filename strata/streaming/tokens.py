@@ -29,6 +29,17 @@ def read_vault(spark: SparkSession, vault_path: str) -> DataFrame:
     return spark.read.schema(VAULT_SCHEMA).parquet(vault_path).select("token", "value")
 
 
+def compact_vault(spark: SparkSession, vault_path: str, target_path: str) -> None:
+    """Rewrite a vault grown by many small appends into few files per shard, at a new location.
+
+    No row changes.  Readers and the token stream move to the new location once
+    it is complete; until then, or after a stop midway, the old one holds every row.
+    Run it while no stream adds tokens.
+    """
+    vault = read_vault(spark, vault_path).withColumn("shard", _shard(F.col("token")))
+    vault.hint("rebalance", "shard").write.mode("errorifexists").partitionBy("shard").parquet(target_path)
+
+
 def stream_issue_tokens(spark: SparkSession, requests_path: str, vault_path: str, audit_path: str,
                         checkpoint: str, key: str, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:

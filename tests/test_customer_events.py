@@ -4,6 +4,7 @@ import pytest
 
 from strata.plans import customer_events as ce
 from strata.plans import customer_events_sql as sql
+from strata.sources import sync
 from tests.conftest import assert_same_rows, tables_dir
 
 CASES = [
@@ -78,3 +79,14 @@ def test_added_columns_survive_every_step(spark, tmp_path):
         assert sorted(r["tier"] or "" for r in rows.collect()) == ["", "gold"]
         assert {str(r["event_date"]) for r in rows.collect()} == {"2024-01-01"}
     assert "event_date" in copied.columns
+
+
+def test_totals_are_compared_with_rounding(spark):
+    """Made-up totals: a rounding difference is none, a changed, missing or NULL total is one."""
+    schema = "customer_id string, total_amount double, event_date string"
+    ours = [("a", 1.0, "1"), (None, None, "1"), ("a", 2.0, "2"), ("a", 3.0, "3"), ("n", float("nan"), None), ("a", 1.0, "5")]
+    theirs = [("a", 1.001, "1"), (None, None, "1"), ("a", 2.01, "2"), ("b", 3.0, "3"), ("n", float("nan"), None), ("a", 1.0, "4")]
+    got = sync.compare_totals(spark.createDataFrame(ours, schema), spark.createDataFrame(theirs, schema), "event_date")
+    assert {r.event_date: (r.status, r.source_rows) for r in got.collect()} == {
+        "1": ("unchanged", 2), "2": ("copied_changed", 1), "3": ("copied_changed", 1), None: ("unchanged", 1),
+        "5": ("copied_new", 1), "4": ("kept_extra", None)}

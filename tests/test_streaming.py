@@ -74,6 +74,34 @@ def test_changelog_folds_to_latest_batch(spark):
     assert got == sorted([("a", 3), (None, 5)], key=repr)
 
 
+def test_changes_fold_on_from_the_last_fold(spark):
+    base = run_folder(spark, "fold")
+    log, keys = f"{base}/log", ["k"]
+    sinks.write_batch(spark.createDataFrame([("a", 1), (None, 5), ("b", 7)], "k string, v int"), 0, log)
+    sinks.fold_changes(spark, log, keys, f"{base}/0")
+    sinks.write_batch(spark.createDataFrame([("a", None), ("c", 9)], "k string, v int"), 1, log)
+    sinks.fold_changes(spark, log, keys, f"{base}/1", f"{base}/0")
+    sinks.fold_changes(spark, log, keys, f"{base}/2", f"{base}/1")
+    for fold in ("1", "2"):
+        got = {r.k: r.v for r in spark.read.parquet(f"{base}/{fold}").collect()}
+        assert got == {"a": None, None: 5, "b": 7, "c": 9}
+
+
+def test_compaction_keeps_the_vault_in_fewer_files(spark):
+    from strata.sources.files import file_stats
+    from strata.streaming import tokens as st
+
+    base = run_folder(spark, "compaction")
+    # Made-up tokens, added in three small batches.
+    rows = [(f"{i % 4:02x}{i:04x}", None if i == 5 else f" Value {i}") for i in range(60)]
+    for i in range(3):
+        part = spark.createDataFrame(rows[i::3], "token string, value string")
+        part.selectExpr("*", "substring(token, 1, 2) AS shard").write.mode("append").partitionBy("shard").parquet(f"{base}/vault")
+    st.compact_vault(spark, f"{base}/vault", f"{base}/compacted")
+    assert sorted(map(tuple, st.read_vault(spark, f"{base}/compacted").collect())) == sorted(rows)
+    assert file_stats(spark, f"{base}/compacted").first().files < file_stats(spark, f"{base}/vault").first().files
+
+
 def test_token_stream_grows_vault_once_across_restart(spark):
     from strata.functions.tokens import token_of
     from strata.streaming import tokens as st
