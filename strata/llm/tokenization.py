@@ -79,9 +79,7 @@ class RememberingEncoder:
     def piece(self, piece: str) -> bytes:
         if not piece.isascii() and PLAIN.search(piece):
             return self.whole(piece)
-        words = self.split(piece)
-        # A piece of one word is remembered as a piece already.
-        return self.word(words[0]) if len(words) == 1 else b"".join([self.words[w] for w in words])
+        return b"".join([self.words[w] for w in self.split(piece)])
 
     def spaced(self, piece: str) -> bytes | None:
         """Ids of a piece after a space; None beside more white space, whose run only the whole text shows."""
