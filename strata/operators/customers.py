@@ -111,12 +111,10 @@ def sessions(silver: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1) ->
                   .select("customer_id", "amount", ts.alias("ts"))
                   .where(F.col("ts").isNotNull())
                   .withColumn("_t", sequences.micros_of(F.col("ts"), zone_less=True)))
-    labelled = sequences.session_starts(rows, ["customer_id"], "_t", gap_minutes * MICROS_PER_MINUTE,
-                                        bucket_hours * MICROS_PER_HOUR)
-    return (labelled.groupBy("customer_id", "session_t")
-                    .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                         F.count("*").alias("events"), F.sum("amount").alias("total_amount"))
-                    .drop("session_t"))
+    found = sequences.sessions(rows, ["customer_id"], "_t", gap_minutes * MICROS_PER_MINUTE, bucket_hours * MICROS_PER_HOUR,
+                               {"events": F.lit(1), "total_amount": F.col("amount")})
+    return found.select("customer_id", sequences.local_time_of(F.col("first_t")).alias("session_start"),
+                        sequences.local_time_of(F.col("last_t")).alias("session_end"), "events", "total_amount")
 
 
 def weekly_cohorts(silver: DataFrame) -> DataFrame:

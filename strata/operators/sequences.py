@@ -23,6 +23,11 @@ def micros_of(ts: Column, zone_less: bool) -> Column:
     return F.unix_micros(ts)
 
 
+def local_time_of(micros: Column) -> Column:
+    """The zone-less time that many microseconds after the epoch."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ))
+
+
 def with_previous(df: DataFrame, keys: list[str], order: str, bucket: str, out: str) -> DataFrame:
     """Add ``out``: the ``order`` value of the preceding row of the same key (NULL for the first).
 
@@ -40,29 +45,29 @@ def with_previous(df: DataFrame, keys: list[str], order: str, bucket: str, out:
                 .drop("_prev_in_bucket", "_prev_bucket_last"))
 
 
-def session_starts(df: DataFrame, keys: list[str], t: str, gap: int, bucket_size: int,
-                   out: str = "session_t") -> DataFrame:
-    """Label each row with the start of its session.
+def sessions(df: DataFrame, keys: list[str], t: str, gap: int, bucket_size: int, sums: dict[str, Column]) -> DataFrame:
+    """One row per session: the keys, ``first_t`` and ``last_t``, and a sum over its rows for each of ``sums``.
 
-    ``t`` is a numeric time; a session starts at a key's first row and at every
-    row more than ``gap`` after the row before it (equal times stay together).
-    ``out`` is the ``t`` of the row that started the row's session.
+    ``t`` is a numeric time; a session ends where a key is silent for more than
+    ``gap`` (equal times stay together).  Sessions are first built inside every
+    (key, bucket), so a hot key is spread over its buckets.  What is left to
+    stitch per key are those pieces: at most one for every ``gap`` and every
+    bucket of the time covered, however many rows there are.
     """
-    b = "_bucket"
-    with_b = df.withColumn(b, F.floor(F.col(t) / F.lit(bucket_size)))
-    prev = with_previous(with_b, keys, t, b, "_prev_t")
-    flagged = prev.withColumn(
-        "_start_t", F.when(F.col("_prev_t").isNull() | ((F.col(t) - F.col("_prev_t")) > gap), F.col(t))
-    )
-    upto = (Window.partitionBy(*keys, b).orderBy(t)
-                  .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    labelled = flagged.withColumn("_start_in_bucket", F.max("_start_t").over(upto))
-    last_start = flagged.groupBy(*keys, b).agg(F.max("_start_t").alias("_last_start"))
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_start.withColumn("_carried_start", F.max("_last_start").over(before)).drop("_last_start")
-    return (labelled.join(carry, [*keys, b], "left")
-                    .withColumn(out, F.coalesce("_start_in_bucket", "_carried_start"))
-                    .drop(b, "_prev_t", "_start_t", "_start_in_bucket", "_carried_start"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(t)
+    rows = df.withColumn("_bucket", F.floor(F.col(t) / F.lit(bucket_size)))
+    rows = rows.withColumn("_new", _after_silence(F.col(t), F.lag(t).over(inside), gap))
+    pieces = (rows.withColumn("_piece", F.sum("_new").over(inside)).groupBy(*keys, "_bucket", "_piece")
+                  .agg(F.min(t).alias("first_t"), F.max(t).alias("last_t"), *[F.sum(c).alias(n) for n, c in sums.items()]))
+    along = Window.partitionBy(*keys).orderBy("first_t")
+    pieces = pieces.withColumn("_new", _after_silence(F.col("first_t"), F.lag("last_t").over(along), gap))
+    return (pieces.withColumn("_session", F.sum("_new").over(along)).groupBy(*keys, "_session")
+                  .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), *[F.sum(n).alias(n) for n in sums])
+                  .drop("_session"))
+
+
+def _after_silence(t: Column, previous: Column, gap: int) -> Column:
+    return F.coalesce(t - previous > gap, F.lit(True)).cast("int")
 
 
 def value_gaps(df: DataFrame, keys: list[str], value: str, min_gap, bucket_size) -> DataFrame:

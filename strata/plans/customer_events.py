@@ -21,6 +21,8 @@ SILVER_SCHEMA = StructType(
                                               "file_name")]
     + [StructField("event_date", DateType())]
 )
+#: Second partition column of silver tables that a stream writes, and the marker such a table carries.
+LOAD, BY_LOAD = "load_id", "_BY_LOAD"
 GOLD_SCHEMA = StructType([StructField("customer_id", StringType()), StructField("total_amount", DoubleType()),
                           StructField("event_date", DateType())])
 
@@ -39,7 +41,34 @@ def ingest(bronze: DataFrame, silver_path: str, on_error: str = "fail",
     if observation is not None:
         silver = silver.observe(observation, F.count(F.lit(1)).alias("rows"),
                                 *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in silver.columns])
-    files.partitioned_append(silver, silver_path)
+    append_silver(silver, silver_path)
+
+
+def append_silver(silver: DataFrame, silver_path: str) -> None:
+    """Append typed rows to silver in the folders the table has: by event date, and by load if a stream writes it too."""
+    if files.marker_exists(silver.sparkSession, silver_path, BY_LOAD):
+        files.partitioned_append(silver.withColumn(LOAD, F.lit("batch")), silver_path, ["event_date", LOAD])
+    else:
+        files.partitioned_append(silver, silver_path)
+
+
+def open_for_streams(spark: SparkSession, silver_path: str) -> None:
+    """Make a new silver table one that streams can write, or check that it is.
+
+    A stream repeats its last batch after a stop, and replaces what the first
+    attempt wrote; so its rows need folders of their own.
+    """
+    if files.marker_exists(spark, silver_path, BY_LOAD):
+        return
+    if files.path_exists(spark, silver_path):
+        raise ValueError(f"{silver_path} has no folders by load; compact it with for_streams=True and stream into the result")
+    files.write_marker(spark, silver_path, BY_LOAD)
+
+
+def replace_load(silver: DataFrame, silver_path: str, load_id: str) -> None:
+    """Write one load into silver; writing the same load again replaces it."""
+    files.partitions_overwrite(silver.withColumn(LOAD, F.lit(load_id)), silver_path, ["event_date", LOAD])
+    files.write_marker(silver.sparkSession, silver_path)
 
 
 def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, on_error: str = "fail",
@@ -61,7 +90,7 @@ def silver_schema(spark: SparkSession, silver_path: str) -> StructType:
         if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return SILVER_SCHEMA
-    added = [f for f in there.fields if f.name not in SILVER_SCHEMA.names]
+    added = [f for f in there.fields if f.name not in (*SILVER_SCHEMA.names, LOAD)]
     return StructType([*SILVER_SCHEMA.fields[:-1], *added, SILVER_SCHEMA.fields[-1]])
 
 
@@ -109,15 +138,17 @@ def refresh_gold_dates(spark: SparkSession, silver_path: str, gold_path: str, ne
     return touched
 
 
-def compact(spark: SparkSession, silver_path: str, target_path: str) -> None:
+def compact(spark: SparkSession, silver_path: str, target_path: str, for_streams: bool = False) -> None:
     """Rewrite silver into fewer, larger files per date partition, at a new location.
 
     Rows are rebalanced on event_date, so each date gets few right-sized files
     and a hot date is split over several tasks.  Writing to a new location and
-    switching readers to it means no reader sees a half-written partition.
+    switching readers to it means no reader sees a half-written partition.  With
+    ``for_streams``, streams can write into the result.
     """
-    silver = read_silver(spark, silver_path)
-    files.partitioned_append(silver, target_path)
+    if for_streams:
+        open_for_streams(spark, target_path)
+    append_silver(read_silver(spark, silver_path), target_path)
 
 
 def quarantine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str) -> None:

@@ -1,8 +1,8 @@
 """File datasets: headed landing CSV, date-partitioned Parquet, markers and copies.
 
 Paths are Hadoop URIs (``s3a://``, ``gs://``, ``file:``); store settings such as
-``fs.s3a.endpoint`` belong in the session's Hadoop configuration or in the
-``options`` passed to a reader.
+``fs.s3a.endpoint`` belong in the session's Hadoop configuration, in the
+``options`` passed to a reader or writer, or in :func:`set_up_bucket`.
 """
 
 from __future__ import annotations
@@ -58,17 +58,19 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | str | None
 
     Pass ``schema`` when the partition column's type must not depend on which
     folders exist (a table whose only partition is the NULL one, or an empty
-    table), and ``merge_schema`` when later appends added columns.
+    table), and ``merge_schema`` when later appends added columns.  Only the
+    columns of ``schema`` come back, whatever else the folder names hold.
     """
     reader = spark.read.options(**options)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     if schema is not None:
-        reader = reader.schema(schema)
+        names = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).names
+        return reader.schema(schema).parquet(path).select(*[f"`{n}`" for n in names])
     return reader.parquet(path)
 
 
-def partitioned_append(df: DataFrame, path: str, by: str | list[str] = "event_date") -> None:
+def partitioned_append(df: DataFrame, path: str, by: str | list[str] = "event_date", **options) -> None:
     """Add files under one folder per partition value, keeping existing rows.
 
     Rows are rebalanced on the partition column first so that each folder gets a
@@ -76,23 +78,34 @@ def partitioned_append(df: DataFrame, path: str, by: str | list[str] = "event_da
     split over several tasks by adaptive execution.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.options(**options).mode("append").partitionBy(*cols).parquet(path)
 
 
-def partitioned_overwrite(df: DataFrame, path: str, by: str | list[str] = "event_date") -> None:
+def partitioned_overwrite(df: DataFrame, path: str, by: str | list[str] = "event_date", **options) -> None:
     """Replace the whole table, including partitions absent from ``df``."""
     cols = [by] if isinstance(by, str) else list(by)
-    (df.hint("rebalance", *cols).write.mode("overwrite")
+    (df.hint("rebalance", *cols).write.options(**options).mode("overwrite")
        .option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path))
 
 
-def partitions_overwrite(df: DataFrame, path: str, by: str | list[str] = "event_date") -> None:
+def partitions_overwrite(df: DataFrame, path: str, by: str | list[str] = "event_date", **options) -> None:
     """Replace only the partitions present in ``df``; all others keep their files."""
     cols = [by] if isinstance(by, str) else list(by)
-    (df.hint("rebalance", *cols).write.mode("overwrite")
+    (df.hint("rebalance", *cols).write.options(**options).mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
+def set_up_bucket(spark: SparkSession, bucket: str, **settings: str) -> None:
+    """Give one S3 bucket its own endpoint and credentials, so that a job can use several stores.
+
+    Settings are named as in ``fs.s3a``, with ``_`` for ``.``: endpoint, access_key,
+    secret_key, path_style_access and so on.  Call it before the bucket is first used.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name, value in settings.items():
+        conf.set(f"fs.s3a.bucket.{bucket}.{name.replace('_', '.')}", value)
+
+
 # --- markers through the Hadoop file system API ---------------------------------
 
 def _fs_path(spark: SparkSession, path: str):

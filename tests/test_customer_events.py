@@ -2,6 +2,7 @@
 
 import pytest
 
+from strata.operators import aggregate
 from strata.plans import customer_events as ce
 from strata.plans import customer_events_sql as sql
 from strata.sources import sync
@@ -90,3 +91,9 @@ def test_totals_are_compared_with_rounding(spark):
     assert {r.event_date: (r.status, r.source_rows) for r in got.collect()} == {
         "1": ("unchanged", 2), "2": ("copied_changed", 1), "3": ("copied_changed", 1), None: ("unchanged", 1),
         "5": ("copied_new", 1), "4": ("kept_extra", None)}
+
+
+def test_renaming_the_total_leaves_other_columns(spark):
+    sums = spark.createDataFrame([("a", 1.0)], "customer_id string, sum double")
+    assert aggregate.rename_measure(sums, "sum").columns == ["customer_id", "total_amount"]
+    assert aggregate.rename_measure(sums, "absent").columns == sums.columns

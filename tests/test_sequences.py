@@ -2,6 +2,7 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from strata.operators import sequences
 
@@ -25,13 +26,8 @@ def python_sessions(rows, gap):
 @given(events, st.sampled_from([1, 7, 50]))
 def test_sessions_match_python(spark, rows, bucket):
     df = spark.createDataFrame(rows, "k string, t long")
-    labelled = sequences.session_starts(df, ["k"], "t", 30, bucket)
-    got = {(r.k, r.session_t): (r.lo, r.hi, r.n) for r in
-           labelled.groupBy("k", "session_t").agg({"t": "min"}).withColumnRenamed("min(t)", "lo")
-           .join(labelled.groupBy("k", "session_t").agg({"t": "max"}).withColumnRenamed("max(t)", "hi"),
-                 ["k", "session_t"])
-           .join(labelled.groupBy("k", "session_t").count().withColumnRenamed("count", "n"), ["k", "session_t"])
-           .collect()}
+    found = sequences.sessions(df, ["k"], "t", 30, bucket, {"n": F.lit(1)})
+    got = {(r.k, r.first_t): (r.first_t, r.last_t, r.n) for r in found.collect()}
     assert got == python_sessions(rows, 30)
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from strata.plans import customer_events as ce
 from strata.session import run_folder
 from strata.streaming import consumers, ingest, sinks, topics
@@ -34,6 +36,42 @@ def test_stream_ingest_reads_each_file_once_across_restart(spark):
     assert sorted(r.amount for r in rows if r.amount is not None) == [1.0, 2.5, 5.0, 5.0]
 
 
+def test_streams_and_batches_share_one_silver_table(spark):
+    base = run_folder(spark, "shared-silver").replace("file:", "")
+    landing, silver, ckpt, schema = f"{base}/landing", f"{base}/silver", f"{base}/ckpt", "customer_id string, event_ts string, amount string"
+
+    def stream():
+        sinks.run_until_done(ingest.stream_bronze_to_silver(spark, landing, silver, ckpt, schema=schema))
+
+    _write(landing, "a.csv", FIRST)
+    stream()
+    _write(f"{base}/batch", "b.csv", SECOND)
+    ce.bronze_to_silver(spark, f"{base}/batch", silver)
+    _write(landing, "c.csv", SECOND)
+    stream()
+    # As after a stop between the write and its entry in the checkpoint: the last batch runs again.
+    os.remove(f"{ckpt}/commits/1")
+    if os.path.exists(f"{ckpt}/commits/.1.crc"):
+        os.remove(f"{ckpt}/commits/.1.crc")
+    stream()
+    assert sorted(r.amount for r in ce.read_silver(spark, silver).collect() if r.amount is not None) == [1, 1, 2.5, 2.5, 5, 5]
+    ce.silver_to_gold(spark, silver, f"{base}/gold", gated=True)
+    gold = {(r.customer_id, str(r.event_date)): r.total_amount for r in spark.read.schema(ce.GOLD_SCHEMA).parquet(f"{base}/gold").collect()}
+    assert gold == {("1", "2024-01-01"): 10, ("1", "2024-01-02"): 5, (None, "2024-01-01"): 2, ("2", "None"): None}
+
+
+def test_stream_asks_for_a_table_with_folders_by_load(spark):
+    base = run_folder(spark, "batch-silver").replace("file:", "")
+    _write(f"{base}/landing", "a.csv", FIRST)
+    ce.bronze_to_silver(spark, f"{base}/landing", f"{base}/silver", "null")
+    with pytest.raises(ValueError, match="for_streams"):
+        ingest.stream_bronze_to_silver(spark, f"{base}/landing", f"{base}/silver", f"{base}/ckpt")
+    ce.compact(spark, f"{base}/silver", f"{base}/compacted", for_streams=True)
+    schema = "customer_id string, event_ts string, amount string"
+    sinks.run_until_done(ingest.stream_bronze_to_silver(spark, f"{base}/landing", f"{base}/compacted", f"{base}/ckpt", schema=schema))
+    assert ce.read_silver(spark, f"{base}/compacted").count() == 6
+
+
 def test_running_totals_survive_restart(spark):
     base = run_folder(spark, "totals-test")
     silver_in = f"{base}/arrivals"
