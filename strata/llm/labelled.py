@@ -21,8 +21,12 @@ def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, most_bytes:
     cluster, so the sample's size is bounded by the two limits.
     """
     usable = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= per_label).drop("_row")
+    # The first of each label are among the first of its 256 parts, so no task ranks a whole label.
+    chosen = usable.select("doc_id", "label", F.xxhash64("doc_id").alias("_hash"), F.pmod(F.hash("doc_id"), F.lit(256)).alias("_part"))
+    for group in (["label", "_part"], ["label"]):
+        order = Window.partitionBy(*group).orderBy("_hash", "doc_id")
+        chosen = chosen.withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= per_label).drop("_row")
+    chosen = chosen.select("doc_id", "label")
     texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, most_bytes))
     found = texts.join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").select("doc_id", "text", "label")
     return found.toPandas().sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
