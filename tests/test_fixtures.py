@@ -176,7 +176,7 @@ def test_schema_merge_reads_null_only_partition_as_date(spark):
     out = run_folder(spark, "merge-null")
     rows = spark.createDataFrame([("1", "bad-date", "5")], "customer_id string, event_ts string, amount string")
     ce.ingest(rows, f"{out}/silver", "null")
-    df = ce.read_silver_merged(spark, f"{out}/silver")
+    df = ce.read_silver(spark, f"{out}/silver")
     assert dict(df.dtypes)["event_date"] == "date"
     assert df.first().event_date is None and df.first().note is None
 

@@ -1,5 +1,7 @@
 """Physical plan properties: shuffles, pruning and where Python runs."""
 
+import re
+
 from strata.operators import aggregate, customers
 from strata.operators.refine import refine_bronze
 from strata.plans import customer_events as ce
@@ -49,10 +51,9 @@ def test_token_plans_have_no_python(spark):
 
 def test_sessions_never_window_by_customer_alone(spark):
     plan = _plan(customers.sessions(_silver(spark)))
-    # Row-level windows are partitioned by customer and time bucket.
-    for line in plan.splitlines():
-        if "Window [" in line and "_t#" in line:
-            assert "_bucket" in line
+    # Windows over rows (column _t) are partitioned by customer and time bucket; only pieces of sessions are not.
+    over_rows = [line for line in plan.splitlines() if "Window [" in line and re.search(r"(?<!\w)_t#", line)]
+    assert over_rows and all("_bucket" in line for line in over_rows)
 
 
 def test_english_analysis_runs_python_only_for_stemming(spark):
