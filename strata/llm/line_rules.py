@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Signs that prose uses rarely; a line with many of them is markup, a menu or noise.
-NOISE = r"[#*$%&|<>{}=~^\\_]|!!+"
+#: Signs that prose uses rarely, amounts like $5 and 5% aside; a line with many of them is markup, a menu or noise.
+NOISE = r"[#*&|<>{}=~^\\_]|\$(?![0-9])|(?<![0-9])%|!!+"
 #: Phrases of licence lines, site navigation and notices.
 BOILERPLATE = (r"(?i)\b(all rights reserved|(released|licensed) under the|terms of (use|service)|privacy policy"
                r"|cookie (policy|settings)|accept (all )?cookies|subscribe to our|sign up for|log in to"
@@ -74,8 +74,15 @@ def count_of(text: Column, pattern: str) -> Column:
 
 
 def bad_line(line: Column) -> Column:
-    """Whether a line is noise, a menu or boilerplate rather than text."""
-    return (count_of(line, NOISE) * 20 > F.char_length(line)) | line.rlike(BOILERPLATE)
+    """Whether a line is noise, a menu or boilerplate rather than text.
+
+    Prose may hold a sign or a phrase of these too.  So noise takes two signs, or one
+    in a line without letters and digits, and more than a twentieth of the line;
+    boilerplate phrases must take a fifth of it.
+    """
+    several = (F.regexp_count(line, F.lit(NOISE)) > 1) | ~line.rlike(r"[\p{L}\p{N}]")
+    noise = (count_of(line, NOISE) * 20 > F.char_length(line)) & several
+    return noise | (line.rlike(BOILERPLATE) & (count_of(line, BOILERPLATE) * 5 >= F.char_length(line)))
 
 
 def apply_line_rules(docs: DataFrame, text_column: str = "text", least_words: int = 50,

@@ -73,6 +73,16 @@ def test_bad_lines_go_and_decide(spark):
     assert not rows[1].kept and rows[1].clean_text == ""
 
 
+def test_prose_with_a_phrase_or_a_sign_stays(spark):
+    prose = "The guide says that you log in to the old library at the harbour and then read whatever you like until evening. "
+    long = prose + " ".join(f"Guest {i} read page {i + 100}." for i in range(20))
+    short = ["It cost $5.", "Tea & cake.", "It rose 5% to $3.", "Milk cost $2 and bread was $3 last week"]
+    boilerplate = ["This work is licensed under the GNU General Public License, version 3.", "Log in to comment", "|", "$$ %% &&", "Home | News | More"]
+    rows = {r.doc_id: r for r in line_rules.apply_line_rules(docs(spark, [long, "\n".join([long, *short, *boilerplate])])).collect()}
+    assert rows[0].kept and rows[0].clean_text == long
+    assert rows[1].kept and rows[1].clean_text == "\n".join([long, *short])
+
+
 def test_byte_bpe_equals_tiktoken_and_round_trips(spark):
     path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     reference = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
