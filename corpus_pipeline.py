@@ -26,9 +26,22 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group that shares 80 percent of its five-word shingles: the one with the smallest id."""
-    kept = ngram_join.join_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of every group that shares 80 percent of its five-word shingles: the one with the smallest id.
+
+    Ids may be NULL or repeat: every row counts as a document of its own, and one
+    without an id only stands for a group in which no row has one.
+    """
+    # A row is known by its id and text; rows that are equal in both are counted.
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = (ngram_join.join_similar(rows, id_column="_row").groupBy(F.col("doc_id").alias("_row"))
+                        .agg(F.min("component_id").alias("group"), F.count("*").alias("copies")))
+    ids = rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies")
+    first = groups.join(ids, "_row").groupBy("group").agg(F.min(order).alias("first"))
+    kept = stored(first.select("first._row", "first.copies"), "kept-rows")
+    single = rows.join(kept.where("copies = 1"), "_row", "left_semi")
+    copied = rows.join(kept.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(copied).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

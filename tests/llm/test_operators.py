@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (byte_bpe, html_extraction, language_id, line_rules, ngram_join, packing, passage_quality, queries,
                         sharding, vector_search, warc)
 from strata.llm.labelled import held_out, sample_texts
@@ -54,6 +55,18 @@ def test_join_finds_every_link(spark, width, percent):
     assert found[None].component_id is None
 
 
+def test_one_row_of_every_group_of_copies_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    near = texts[0] + " more"
+    rows = [(3, near), (2, texts[0]), (None, texts[0]),             # a group with ids
+            (7, texts[1]), (7, texts[1]), (7, near), (7, texts[2]),  # one id for copies and for other texts
+            (None, texts[3]), (None, texts[4]), (None, texts[4])]    # no ids
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.without_near_copies(spark, table, "").collect()]
+    assert collections.Counter(found) == collections.Counter(
+        [(2, texts[0]), (7, texts[1]), (7, texts[2]), (None, texts[3]), (None, texts[4])])
+
+
 def test_line_counts_match_python(spark):
     texts = [*random_texts(40), "good line here.\n| a | b | c |\ngood line here.\n\n"]
     for r in line_rules.apply_line_rules(docs(spark, texts).where("doc_id IS NOT NULL")).collect():
