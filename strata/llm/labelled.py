@@ -12,13 +12,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 4 == 2
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, most_bytes: int) -> pd.DataFrame:
-    """At most ``per_label`` texts of every label, as (text, label).
+def choose_texts(docs: DataFrame, labels: DataFrame, per_label: int, most_bytes: int) -> DataFrame:
+    """At most ``per_label`` texts of every label, as (doc_id, text, label).
 
     ``labels`` has columns doc_id and label.  Documents are chosen by the hash of
     their id among those not held out; texts of more than ``most_bytes`` and
-    NULL texts or labels are not used.  Only the chosen ids and texts leave the
-    cluster, so the sample's size is bounded by the two limits.
+    NULL texts or labels are not used.
     """
     usable = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     # The first of each label are among the first of its 256 parts, so no task ranks a whole label.
@@ -28,5 +27,13 @@ def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, most_bytes:
         chosen = chosen.withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= per_label).drop("_row")
     chosen = chosen.select("doc_id", "label")
     texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, most_bytes))
-    found = texts.join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").select("doc_id", "text", "label")
+    return texts.join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").select("doc_id", "text", "label")
+
+
+def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, most_bytes: int) -> pd.DataFrame:
+    """The texts of ``choose_texts`` as (text, label).
+
+    Only the chosen ids and texts leave the cluster, so the sample's size is bounded by the two limits.
+    """
+    found = choose_texts(docs, labels, per_label, most_bytes)
     return found.toPandas().sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -22,6 +23,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from strata.llm.support import sums_between, text_slices
 
 DEPTH = 3
+#: Bytes as the numbers 1 to 256, A-Z as a-z; 0 stands before a text's start.
+NUMBERS = 257
+NUMBERED = np.arange(1, NUMBERS)
+NUMBERED[65:91] += 32
 
 
 @dataclass
@@ -45,31 +50,49 @@ def contexts(symbols: np.ndarray, starts: np.ndarray, count: int) -> Iterator[np
         yield last
 
 
-def fit_contexts(sample: pd.DataFrame, least: int = 48) -> ContextTree:
-    """Count a sample of (text, label) into a tree; contexts seen fewer than ``least`` times are left out."""
-    languages = sorted(sample["label"].unique())
-    texts = [t.encode() for t in sample["text"]]
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    folded = np.arange(256)
-    folded[65:91] += 32
-    seen = np.unique(folded[data])
-    symbols = np.zeros(256, np.uint8)
-    symbols[seen] = np.arange(1, len(seen) + 1)
-    symbols = symbols[folded]
+def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (text, label) to (label, run, n): how often each byte follows the DEPTH before it, all as one number."""
+    for rows, data, bounds in text_slices(batches, "text"):
+        here = NUMBERED[data]
+        *_, last = contexts(here, bounds[:-1][np.diff(bounds) > 0], NUMBERS)
+        run = last.astype(np.int64) * NUMBERS + here
+        labels = rows.column("label").dictionary_encode()
+        language = np.repeat(labels.indices.to_numpy(), np.diff(bounds))
+        for i, label in enumerate(labels.dictionary.to_pylist()):
+            runs, n = np.unique(run[language == i], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(runs), pa.string()), pa.array(runs), pa.array(n)], ["label", "run", "n"])
+
+
+def fit_contexts(sample: DataFrame | pd.DataFrame, least: int = 48) -> ContextTree:
+    """Count a sample of (text, label) into a tree; contexts seen fewer than ``least`` times are left out.
+
+    A Spark table is counted where it lies, and only the counts are collected.
+    """
+    if isinstance(sample, pd.DataFrame):
+        types = pa.schema([("label", pa.string()), ("run", pa.int64()), ("n", pa.int64())])
+        counts = pa.Table.from_batches(count_runs([pa.RecordBatch.from_pandas(sample, preserve_index=False)]), types)
+    else:
+        runs = sample.select("text", "label").mapInArrow(count_runs, "label string, run long, n long")
+        counts = runs.groupBy("label", "run").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(pc.unique(counts["label"]).to_pylist())
+    language = pc.index_in(counts["label"], pa.array(languages, pa.string())).to_numpy()
+    run, times = counts["run"].to_numpy(), counts["n"].to_numpy()
+    seen = np.unique(run % NUMBERS)
     count = len(seen) + 1
-    sizes = np.array([len(t) for t in texts], np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes)])[:-1][sizes > 0]
-    language = np.repeat(np.searchsorted(languages, sample["label"]), sizes)
-    here = symbols[data]
+    numbers = np.zeros(NUMBERS, np.uint8)
+    numbers[seen] = np.arange(1, count)
+    symbols = numbers[NUMBERED]
+    here, *before = (numbers[run // NUMBERS ** k % NUMBERS].astype(np.int64) for k in range(DEPTH + 1))
     lengths, deepest = [], np.zeros(1, np.int64)
     shorter = np.full((1, count, len(languages)), np.log(count))
-    for depth, context in enumerate(contexts(here, starts, count)):
-        kept = np.flatnonzero(np.bincount(context, minlength=count ** depth) >= (least if depth else 0))
+    for depth in range(DEPTH + 1):
+        context = sum((b * count ** k for k, b in enumerate(before[:depth])), np.zeros(len(run), np.int64))
+        kept = np.flatnonzero(np.bincount(context, times, count ** depth) >= (least if depth else 0))
         node = np.full(count ** depth, -1)
         node[kept] = np.arange(len(kept))
         inside = node[context] >= 0
         cell = (node[context[inside]] * count + here[inside]) * len(languages) + language[inside]
-        n = np.bincount(cell, minlength=len(kept) * count * len(languages)).reshape(len(kept), count, len(languages))
+        n = np.bincount(cell, times[inside], len(kept) * count * len(languages)).reshape(len(kept), count, len(languages))
         total, kinds = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True)
         if depth:
             shorter = np.concatenate(lengths)[deepest[kept % count ** (depth - 1)]]

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe as bpe
 from strata.llm import html_extraction, language_id, line_rules, ngram_join, packing, passage_quality, sharding, vector_search, warc
-from strata.llm.labelled import held_out, sample_texts
+from strata.llm.labelled import choose_texts, held_out, sample_texts
 
 #: Training documents per language and per quality label, and the longest text among them.
-LANGUAGE_DOCUMENTS, QUALITY_DOCUMENTS, SAMPLE_BYTES = 500, 1_500, 64_000
+LANGUAGE_DOCUMENTS, QUALITY_DOCUMENTS, SAMPLE_BYTES = 1_500, 1_500, 64_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def page_model(spark: SparkSession) -> html_extraction.PageModel:
 def language_tree(spark: SparkSession, tables_dir: str) -> language_id.ContextTree:
     """Byte statistics of the documents' languages, from those not held out."""
     docs = table(spark, tables_dir, "documents")
-    return language_id.fit_contexts(sample_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), LANGUAGE_DOCUMENTS, SAMPLE_BYTES))
+    return language_id.fit_contexts(choose_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), LANGUAGE_DOCUMENTS, SAMPLE_BYTES))
 
 
 def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

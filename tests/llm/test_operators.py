@@ -186,6 +186,18 @@ def test_held_out_languages_and_quality(spark):
     assert scores.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_languages_are_learned_from_1500_texts_each(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choices("abcdeé ÄZ", k=30)), "xy"[i % 2]) for i in range(5000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = language_id.fit_contexts(sample_texts(table, table.select("doc_id", F.col("lang").alias("label")), 1500, 64_000))
+    found = queries.language_tree(spark, str(tmp_path))
+    assert found.languages == expected.languages == ["x", "y"]
+    for name in ("symbols", "deepest", "lengths"):
+        assert np.array_equal(getattr(found, name), getattr(expected, name))
+
+
 def test_classifiers_take_odd_texts(spark):
     table = docs(spark, random_texts(30)).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
     sample = sample_texts(table, table.select("doc_id", F.col("lang").alias("label")), 10, 5000)
