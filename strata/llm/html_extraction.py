@@ -221,7 +221,7 @@ def decode_tree(nodes: list[Node], odds: np.ndarray) -> list[bool]:
     best = odds.tolist()
     for i in range(len(nodes) - 1, 0, -1):
         if best[i] > 0:
-            best[nodes[i].parent] += min(best[i], 1.0)
+            best[nodes[i].parent] += best[i]
     kept = [True]
     for i in range(1, len(nodes)):
         kept.append(best[i] > 0 and kept[nodes[i].parent])

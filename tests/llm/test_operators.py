@@ -178,6 +178,12 @@ def test_main_text_leaves_out_everything_else(spark):
     assert found[2] == found[3] == found[5] == ""
 
 
+def test_an_article_keeps_the_wrapper_around_it():
+    nodes, _ = html_extraction.parse_page("<div><article>text</article><p>more</p></div><div><p>other</p></div>")
+    assert [n.tag for n in nodes] == ["", "div", "article", "p", "div", "p"]
+    assert html_extraction.decode_tree(nodes, np.array([0, -1.5, 8, -1, -3, 2])) == [True, True, True, False, False, False]
+
+
 def test_held_out_languages_and_quality(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     languages = queries.document_languages(spark, tables).join(queries.table(spark, tables, "documents").select("doc_id", "lang"), "doc_id")
