@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe as bpe
-from strata.llm import html_extraction, language_id, line_rules, ngram_join, packing, passage_quality, sharding, vector_search, warc
+from strata.llm import html_extraction, language_id, line_rules, ngram_join, packing, passage_quality, phrases, sharding, simhash, vector_search, warc
 from strata.llm.labelled import choose_texts, held_out, sample_texts
 
 #: Training documents per language and per quality label, and the longest text among them.
@@ -100,3 +100,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as read back from WARC archives, without its payload."""
     return warc.archive_pages(table(spark, tables_dir, "pages")).drop("url", "payload")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by SimHash fingerprints that differ in at most four bits."""
+    return simhash.group_by_simhash(table(spark, tables_dir, "documents"))

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from strata.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder, in folders by ``by``, and read it back.
 
     Later steps then start from the written table: nothing before it runs
     again, also when executors are lost.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
