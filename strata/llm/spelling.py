@@ -97,7 +97,7 @@ class CountTrie:
             self.levels.append(children)
         self.leaves = np.searchsorted(node, np.arange(node.max(initial=-1) + 2))
 
-    def search(self, vectors: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, vectors: np.ndarray, most: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(searching row, found row) for all vectors at most one count above and one below.
 
         Branches wait on a stack in large batches, the deepest is taken first.
@@ -107,9 +107,12 @@ class CountTrie:
         while stack:
             level, row, node, spent = stack.pop()
             if level == len(self.levels):
-                sizes = self.leaves[node + 1] - self.leaves[node]
-                ahead = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                yield np.repeat(row, sizes), self.order[np.repeat(self.leaves[node], sizes) + ahead]
+                ends = np.cumsum(self.leaves[node + 1] - self.leaves[node])
+                begins = np.concatenate([[0], ends[:-1]])
+                for first in range(0, int(ends[-1]) if len(ends) else 0, most):
+                    at = np.arange(first, min(first + most, ends[-1]))
+                    which = np.searchsorted(ends, at, "right")
+                    yield row[which], self.order[self.leaves[node[which]] + at - begins[which]]
                 continue
             children, found = self.levels[level], []
             for step, cost in ((0, 0), (1, 1), (-1, 2)):
@@ -162,7 +165,7 @@ def search_cell(cell: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": visitor["word"].to_numpy()[i], "b": home["word"].to_numpy()[j], "a_n": visitor["n"].to_numpy()[i], "b_n": home["n"].to_numpy()[j]})
 
 
-def near_words(words: DataFrame, block: int = 100_000) -> DataFrame:
+def near_words(words: DataFrame, block: int = 50_000) -> DataFrame:
     """(word, near, near_n) for all words that differ by one inserted, deleted or replaced letter, in both directions."""
     sent = stored(words.mapInArrow(send_words, "cell binary, home boolean, word binary, n long"), "word-cells")
     # A large cell is cut into parts: part i of its words is searched by part j of its visitors.
