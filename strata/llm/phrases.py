@@ -29,6 +29,7 @@ from strata.llm.support import stored, text_slices
 #: Bytes that end a piece of text, and those between words.
 STOPS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 NEVER = 255
+DESCRIPTION = "phrase long, grp string, words string, size int, whole long, firsts array<long>, rests array<long>"
 
 
 def phrase_hashes(data: np.ndarray, bounds: np.ndarray, groups: np.ndarray, longest: int):
@@ -81,30 +82,52 @@ def count_phrases(reached, scan: int, shards: int, longest: int):
 
 
 def slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
-    """Which of the slots the phrases take; at most one bit a slot comes to the driver."""
+    """One bit for each slot: whether one of the phrases takes it.  At most that many bits come to the driver."""
     slot = F.col("phrase").bitwiseAND(F.lit(slots - 1))
     words = phrases.groupBy(F.shiftright(slot, 5).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(phrase & 31 as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast(phrase & 31 as int))")).alias("bits")).toArrow()
     taken = np.zeros(slots // 32, np.uint32)
     taken[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return np.flatnonzero(np.unpackbits(taken.view(np.uint8), bitorder="little"))
+    return taken.view(np.uint8)
 
 
-def frequent_phrases(shards_of: DataFrame, least: int, longest: int, shards: int, slots: int) -> DataFrame:
-    """(phrase, n) for every phrase with at least ``least`` occurrences, from shards of (grp, text)."""
-    context = shards_of.sparkSession.sparkContext
-    reached, scan, last, running, done = np.full(slots, NEVER, np.uint8), 0, 0, None, []
+def marked(table: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Whether the bit of each phrase's slot is set."""
+    slot = phrase & np.uint64(8 * len(table) - 1)
+    return ((table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def only_marked(bits):
+    """mapInArrow that drops rows whose phrase has no bit set."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(bits.value, np.uint8)
+        for rows in batches:
+            yield rows.filter(pa.array(marked(table, rows.column("phrase").to_numpy().view(np.uint64))))
+
+    return choose
+
+
+def frequent_phrases(dealt: DataFrame, least: int, longest: int, shards: int, slots: int) -> DataFrame:
+    """(phrase, size, n) for every phrase with at least ``least`` occurrences, from documents dealt into shards."""
+    context, columns = dealt.sparkSession.sparkContext, "phrase long, size byte, since short, n long"
+    reached, likely = np.full(slots, NEVER, np.uint8), np.zeros(slots // 8, np.uint8)
+    scan, last, counts, done = 0, 0, [], []
     while scan < last + shards:
         table = context.broadcast(reached.tobytes())
-        counts = shards_of.where(F.col("shard") == scan % shards).select("grp", "text").mapInArrow(
-            count_phrases(table, scan, shards, longest), "phrase long, size byte, since short, n long")
-        both = counts if running is None else running.unionByName(counts)
-        totals = stored(both.groupBy("phrase").agg(F.max("size").alias("size"), F.max("since").alias("since"), F.sum("n").alias("n")), "phrase-counts")
+        seen = dealt.where(F.col("shard") == scan % shards).select("grp", "text").mapInArrow(count_phrases(table, scan, shards, longest), columns)
+        counts = [*counts, stored(seen.groupBy("phrase").agg(*(F.max(c).alias(c) for c in ("size", "since")), F.sum("n").alias("n")), "phrase-counts")][-shards:]
         table.destroy()
-        # A phrase that began ``shards - 1`` scans ago has now seen every shard.
-        done.append(totals.where((F.col("since") == scan - shards + 1) & (F.col("n") >= least)).select("phrase", "n"))
-        running = totals.where(F.col("since") > scan - shards + 1)
-        taken = slots_of(totals.where((F.col("n") >= least) & F.col("size").between(1, longest - 1)), slots)
+        # What reaches the threshold within a round has its share of it in one of the scans; only that is summed up.
+        likely |= slots_of(counts[-1].where(F.col("n") >= -(-least // shards)), slots)
+        bits = context.broadcast(likely.tobytes())
+        current = reduce(DataFrame.unionByName, counts).where(F.col("since") > scan - shards).mapInArrow(only_marked(bits), columns)
+        so_far = stored(current.groupBy("phrase").agg(*(F.max(c).alias(c) for c in ("size", "since")), F.sum("n").alias("n"))
+                               .where(F.col("n") >= least), "phrases-so-far")
+        bits.destroy()
+        # Phrases that began ``shards - 1`` scans ago have now seen every shard.
+        done.append(so_far.where(F.col("since") == scan - shards + 1).select("phrase", "size", "n"))
+        taken = np.flatnonzero(np.unpackbits(slots_of(so_far.where(F.col("size").between(1, longest - 1)), slots), bitorder="little"))
         scan += 1
         new = taken[reached[taken] == NEVER]
         if len(new):
@@ -114,8 +137,11 @@ def frequent_phrases(shards_of: DataFrame, least: int, longest: int, shards: int
     return stored(reduce(DataFrame.unionByName, done), "frequent-phrases")
 
 
-def describe_phrases(wanted, longest: int):
-    """mapInArrow from (grp, text) to one row or more per phrase: its text and the hashes of its parts."""
+def describe_phrases(wanted, longest: int, every: int):
+    """mapInArrow from (grp, text) to rows for the wanted phrases: their text and the hashes of their parts.
+
+    One in ``every`` occurrences is read, so that a phrase isn't sent by all tasks that hold it.
+    """
     names = ["phrase", "grp", "words", "size", "whole", "firsts", "rests"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +149,9 @@ def describe_phrases(wanted, longest: int):
         for rows, data, bounds in text_slices(batches, "text", 4 << 20):
             starts, ends, hashes, left = phrase_hashes(data, bounds, group_hashes(rows.column("grp")), longest)
             for k in range(2, longest + 1):
-                slot = hashes[k] & np.uint64(8 * len(table) - 1)
-                marked = (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
-                at = np.flatnonzero((marked == 1) & (left >= k))
+                chosen = (left >= k) & (mixed(hashes[k] + starts.astype(np.uint64)) % np.uint64(every) == 0)
+                at = np.flatnonzero(chosen)
+                at = at[marked(table, hashes[k][at])]
                 found, first = np.unique(hashes[k][at], return_index=True)
                 new = ~np.isin(found, known)
                 found, at = found[new], at[first[new]]
@@ -173,13 +199,17 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     dealt = stored(docs.where("text <> ''"), "text-shards", "shard")
     counted = frequent_phrases(dealt, least, longest, shards, slots)
 
-    taken = np.zeros(slots, bool)
-    taken[slots_of(counted, slots)] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(taken, bitorder="little").tobytes())
-    phrases = stored(dealt.select("grp", "text").mapInArrow(
-        describe_phrases(wanted, longest), "phrase long, grp string, words string, size int, whole long, firsts array<long>, rests array<long>")
-        .dropDuplicates(["phrase"]).join(counted.withColumnRenamed("n", "a"), "phrase"), "phrases")
-    wanted.destroy()
+    # Frequent phrases are described from an eighth of their occurrences; all are read for those that this misses.
+    missing, described = counted.where("size > 1"), []
+    for every in (8, 1):
+        wanted = spark.sparkContext.broadcast(slots_of(missing, slots).tobytes())
+        texts = dealt.select("grp", "text").mapInArrow(describe_phrases(wanted, longest, every), DESCRIPTION).dropDuplicates(["phrase"])
+        described.append(stored(texts.join(missing.select("phrase", F.col("n").alias("a")), "phrase"), "phrases"))
+        wanted.destroy()
+        missing = missing.join(described[-1], "phrase", "left_anti")
+        if missing.isEmpty():
+            break
+    phrases = reduce(DataFrame.unionByName, described)
 
     # A phrase inside a longer one that is as frequent is also inside one that is a word longer.
     longer = (phrases.where("size > 2").select("a", F.explode(F.array(F.element_at("firsts", -1), F.element_at("rests", 1))).alias("phrase"))
