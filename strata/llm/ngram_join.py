@@ -22,27 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.support import stored, text_slices
+from strata.llm.hashing import ODD, hash_words, mixed, word_bounds
+from strata.llm.support import marked, slot_bits, stored, text_slices
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
-FOLDED = np.arange(256, dtype=np.uint64)
-FOLDED[65:91] += 32
-ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def powers(base: int, count: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64."""
-    steps = np.full(count, base, np.uint64)
-    steps[:1] = 1
-    return np.cumprod(steps, dtype=np.uint64)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,17 +34,8 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.n
 
     A-Z count as a-z.  A text of fewer than ``width`` words is one shingle, one without words has none.
     """
-    inside = ~SPACES[data]
-    edge = np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))
-    starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    # Words of neighbouring texts may touch: cut them at the texts' bounds.
-    cuts = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
-    cuts = np.unique(cuts[inside[cuts - 1] & inside[cuts]]) if len(cuts) else cuts
-    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-    # A word's hash is a polynomial of its bytes, taken from running sums and shifted to the front.
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((FOLDED[data] + np.uint64(1)) * powers(int(ODD), len(data)), dtype=np.uint64)])
-    back = powers(pow(int(ODD), -1, 1 << 64), len(data) + 1)
-    words = mixed((sums[ends] - sums[starts]) * back[starts])
+    starts, ends = word_bounds(~SPACES[data], bounds)
+    words = hash_words(data, starts, ends)
     first = np.searchsorted(starts, bounds)
     counts = np.diff(first)
     made = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
@@ -98,24 +73,33 @@ def run_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int, run: int = 2)
     return owner, key
 
 
-def describe_sets(width: int, percent: int):
-    """mapInArrow from (doc_id, text): a row per document with its set, and a row per key of each new set."""
-    names = ["doc_id", "n_shingles", "node", "key"]
+def describe_sets(width: int):
+    """mapInArrow from (doc_id, place, text) to a row per document with its set's size and id."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[int] = set()
         for rows, data, bounds in text_slices(batches, "text"):
+            hashes, ends = shingle_sets(data, bounds, width)
+            sizes = np.diff(ends)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("place"), pa.array(sizes), pa.array(set_ids(hashes, ends), mask=sizes == 0)],
+                                             ["doc_id", "place", "n_shingles", "node"])
+
+    return describe
+
+
+def describe_keys(width: int, percent: int):
+    """mapInArrow from (text) to a row (key, node, n_shingles) per key of each set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()
+        for _, data, bounds in text_slices(batches, "text"):
             hashes, ends = shingle_sets(data, bounds, width)
             sizes, node = np.diff(ends), set_ids(hashes, ends)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(node, mask=sizes == 0),
-                                              pa.nulls(len(sizes), pa.int64())], names)
             # Equal sets have equal keys, which each task sends once.
             new = np.array([n not in known and not known.add(n) for n in node.tolist()], bool)
             if len(known) > 2_000_000:
                 known.clear()
             owner, keys = run_keys(hashes[np.repeat(new, sizes)], np.concatenate([[0], np.cumsum(sizes[new])]), percent)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(owner), pa.int64()), pa.array(sizes[new][owner]),
-                                              pa.array(node[new][owner]), pa.array(keys.view(np.int64))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(node[new][owner]), pa.array(sizes[new][owner])], ["key", "node", "n_shingles"])
 
     return describe
 
@@ -126,19 +110,6 @@ def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def rebuild_sets(width: int):
-    """mapInArrow from (node, text) to (node, hashes) where the text has that set."""
-
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches, "text"):
-            hashes, ends = shingle_sets(data, bounds, width)
-            right = np.flatnonzero(set_ids(hashes, ends) == rows.column("node").to_numpy())
-            packed = [hashes[ends[i]:ends[i + 1]].tobytes() for i in right]
-            yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(right)), pa.array(packed, pa.binary())], ["node", "hashes"])
-
-    return rebuild
-
-
 def linked_sets(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
     """For each set the first one that links reach from it, from the product of the incidence matrix with itself."""
     sizes = np.array([len(s) for s in sets])
@@ -175,35 +146,48 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, block: int
     return a row; a NULL id stays NULL and gets the component of its text.
     Other columns are ignored.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    described = stored(docs.mapInArrow(describe_sets(width, percent), "doc_id long, n_shingles long, node long, key long"), "sets")
-    documents = described.where("key IS NULL").drop("key")
-    nodes = documents.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"))
+    # A text is found again by its place: the id, or a hash of the text if it has none.
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("place", F.coalesce("doc_id", F.xxhash64("text")))
+    documents = stored(docs.select("doc_id", "place", "text").mapInArrow(describe_sets(width), "doc_id long, place long, n_shingles long, node long"), "sets")
+    nodes = documents.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.min("place").alias("place"))
 
     # Sets that share a key meet in the block of the smallest set with that key, unless no
     # other one there has a size near enough.  Sizes are compared by their logarithms.
-    keys = described.where("key IS NOT NULL").select("key", "node", F.round(1e6 * F.log("n_shingles")).cast("long").alias("size"))
+    keys = (docs.select("text").mapInArrow(describe_keys(width, percent), "key long, node long, n_shingles long")
+                .select("key", "node", F.round(1e6 * F.log("n_shingles")).cast("long").alias("size")))
     reach = math.ceil(1e6 * math.log(100 / percent)) + 2
     alike = F.count("*").over(Window.partitionBy("key").orderBy("size").rangeBetween(-reach, reach))
     smallest = F.min("node").over(Window.partitionBy("key"))
     met = stored(keys.select("node", smallest.alias("root"), alike.alias("alike")).where("alike > 1")
                      .select("node", "root").distinct(), "blocks")
-    wanted = met.select("node").distinct().join(nodes, "node").select("node", F.col("first_doc").alias("doc_id"))
-    sets = docs.join(wanted, "doc_id").select("node", "text").mapInArrow(rebuild_sets(width), "node long, hashes binary")
+    # A block is left out if all of its sets also meet in one other block, the first of each.
+    home = met.groupBy("node").agg(F.min("root").alias("home"))
+    needed = met.join(home, "node").groupBy("root").agg(F.min("home").alias("least"), F.max("home").alias("most"), F.count("*").alias("size"))
+    parts = needed.where("size > 1 AND (least = root OR least <> most)").select("root", F.ceil(F.col("size") / block).alias("parts"))
 
     # A large block is cut into parts, and every two parts are one piece of work.
-    parts = met.groupBy("root").agg(F.ceil(F.count("*") / block).alias("parts"))
-    spread = (met.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-                 .select("root", "node", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+    spread = stored(met.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+                       .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                       .select("root", "node", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+                       .join(nodes.select("node", "place"), "node"), "pieces")
+    # Texts are smaller than their sets, and few are needed: the others are passed over before they are sent.
+    bits = docs.sparkSession.sparkContext.broadcast(slot_bits(spread, "place").tobytes())
+
+    @F.pandas_udf("boolean")
+    def needed_place(place: pd.Series) -> pd.Series:
+        return pd.Series(marked(np.frombuffer(bits.value, np.uint8), place.to_numpy().view(np.uint64)))
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.drop_duplicates("node").sort_values("node")
-        found = cell["node"].to_numpy()
-        least = found[linked_sets([np.frombuffer(h, np.uint64) for h in cell["hashes"]], percent)]
+        texts = [t.encode() for t in cell["text"]]
+        hashes, ends = shingle_sets(np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]), width)
+        found, first = np.unique(set_ids(hashes, ends), return_index=True)
+        right = np.isin(found, cell["node"])
+        found, first = found[right], first[right]
+        least = found[linked_sets([hashes[ends[i]:ends[i + 1]] for i in first], percent)]
         return pd.DataFrame({"a": found, "b": least})[found != least]
 
-    links = spread.join(sets, "node").groupBy("root", "i", "j").applyInPandas(link, "a long, b long")
+    texts = docs.where("text IS NOT NULL").where(needed_place("place")).select("place", "text")
+    links = spread.join(texts, "place").select("root", "i", "j", "node", "text").groupBy("root", "i", "j").applyInPandas(link, "a long, b long")
     joined = connected_components(links)
     grouped = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.hashing import hash_words, mixed, word_bounds
-from strata.llm.support import stored, text_slices
+from strata.llm.support import marked, slot_bits, stored, text_slices
 
 #: Bytes that end a piece of text, and those between words.
 STOPS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
@@ -81,22 +81,6 @@ def count_phrases(reached, scan: int, shards: int, longest: int):
     return count
 
 
-def slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
-    """One bit for each slot: whether one of the phrases takes it.  At most that many bits come to the driver."""
-    slot = F.col("phrase").bitwiseAND(F.lit(slots - 1))
-    words = phrases.groupBy(F.shiftright(slot, 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(phrase & 31 as int))")).alias("bits")).toArrow()
-    taken = np.zeros(slots // 32, np.uint32)
-    taken[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return taken.view(np.uint8)
-
-
-def marked(table: np.ndarray, phrase: np.ndarray) -> np.ndarray:
-    """Whether the bit of each phrase's slot is set."""
-    slot = phrase & np.uint64(8 * len(table) - 1)
-    return ((table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-
-
 def only_marked(bits):
     """mapInArrow that drops rows whose phrase has no bit set."""
 
@@ -119,7 +103,7 @@ def frequent_phrases(dealt: DataFrame, least: int, longest: int, shards: int, sl
         counts = [*counts, stored(seen.groupBy("phrase").agg(*(F.max(c).alias(c) for c in ("size", "since")), F.sum("n").alias("n")), "phrase-counts")][-shards:]
         table.destroy()
         # What reaches the threshold within a round has its share of it in one of the scans; only that is summed up.
-        likely |= slots_of(counts[-1].where(F.col("n") >= -(-least // shards)), slots)
+        likely |= slot_bits(counts[-1].where(F.col("n") >= -(-least // shards)), "phrase", slots)
         bits = context.broadcast(likely.tobytes())
         current = reduce(DataFrame.unionByName, counts).where(F.col("since") > scan - shards).mapInArrow(only_marked(bits), columns)
         so_far = stored(current.groupBy("phrase").agg(*(F.max(c).alias(c) for c in ("size", "since")), F.sum("n").alias("n"))
@@ -127,7 +111,7 @@ def frequent_phrases(dealt: DataFrame, least: int, longest: int, shards: int, sl
         bits.destroy()
         # Phrases that began ``shards - 1`` scans ago have now seen every shard.
         done.append(so_far.where(F.col("since") == scan - shards + 1).select("phrase", "size", "n"))
-        taken = np.flatnonzero(np.unpackbits(slots_of(so_far.where(F.col("size").between(1, longest - 1)), slots), bitorder="little"))
+        taken = np.flatnonzero(np.unpackbits(slot_bits(so_far.where(F.col("size").between(1, longest - 1)), "phrase", slots), bitorder="little"))
         scan += 1
         new = taken[reached[taken] == NEVER]
         if len(new):
@@ -202,7 +186,7 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     # Frequent phrases are described from an eighth of their occurrences; all are read for those that this misses.
     missing, described = counted.where("size > 1"), []
     for every in (8, 1):
-        wanted = spark.sparkContext.broadcast(slots_of(missing, slots).tobytes())
+        wanted = spark.sparkContext.broadcast(slot_bits(missing, "phrase", slots).tobytes())
         texts = dealt.select("grp", "text").mapInArrow(describe_phrases(wanted, longest, every), DESCRIPTION).dropDuplicates(["phrase"])
         described.append(stored(texts.join(missing.select("phrase", F.col("n").alias("a")), "phrase"), "phrases"))
         wanted.destroy()

@@ -47,6 +47,24 @@ def numbered(df: DataFrame, key: list[str], order: list[str], out: str, rows_per
               .withColumn(out, F.col(out) + F.col("_start")).drop("_part", "_start"))
 
 
+def slot_bits(rows: DataFrame, column: str, slots: int = 1 << 26) -> np.ndarray:
+    """One bit for each of ``slots`` (a power of two): whether a value of the long ``column`` falls into it.
+
+    However many rows there are, at most that many bits come to the driver.
+    """
+    words = rows.groupBy(F.shiftright(F.col(column).bitwiseAND(F.lit(slots - 1)), 5).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 31 as int))")).alias("bits")).toArrow()
+    taken = np.zeros(slots // 32, np.uint32)
+    taken[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return taken.view(np.uint8)
+
+
+def marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the bit of each value's slot is set."""
+    slot = values & np.uint64(8 * len(table) - 1)
+    return ((table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 most_bytes: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut record batches into runs of rows with at most ``most_bytes`` of text (one row may exceed it).

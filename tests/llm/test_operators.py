@@ -55,6 +55,14 @@ def test_join_finds_every_link(spark, width, percent):
     assert found[None].component_id is None
 
 
+def test_a_document_without_an_id_links_others(spark):
+    chain = [" ".join(f"word{i}" for i in range(a, a + 200)) for a in (0, 8, 16, 24)]
+    rows = [(1, chain[0]), (None, chain[1]), (None, chain[2]), (4, chain[3]), (None, chain[1]), (None, "alone here"), (9, "alone here too")]
+    found = ngram_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((str(r.doc_id), str(r.component_id)) for r in found) == sorted(
+        [("1", "1"), ("None", "1"), ("None", "1"), ("None", "1"), ("4", "1"), ("None", "None"), ("9", "9")])
+
+
 def test_one_row_of_every_group_of_copies_stays(spark):
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
     near = texts[0] + " more"
