@@ -7,7 +7,7 @@ accept look-alikes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -21,9 +21,21 @@ def parse(text: Column) -> Column:
     two list items: anything after it then breaks the list or moves the second
     item.  An object that repeats a member counts as invalid.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
+    def first(both: Column) -> Column:
+        alone = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
+
+    # A function of the parsed value, so that the text is parsed once and not for each use.
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))), first)[0]
+
+
+def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the VARIANT of a JSON text as a column that is computed once.
+
+    Spark copies a plain column's expression into every filter and member that
+    uses it; the output of ``explode`` is a value that it keeps.
+    """
+    return df.select("*", F.explode(F.array(parse(text))).alias(name))
 
 
 def utf8_text(payload: Column) -> Column:

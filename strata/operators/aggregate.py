@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructField
 
 # Upper bounds of the token service's latency histogram, in seconds, as written.
 LATENCY_BOUNDS = ("0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2", "5")
@@ -60,18 +61,29 @@ def channel_rollup(silver: DataFrame) -> DataFrame:
     return g.select(level.alias("level"), "event_date", "channel", "events", "total_amount")
 
 
-def dataset_profile(df: DataFrame) -> DataFrame:
-    """Per column: row count, NULLs and distinct non-NULL values.
+def dataset_profile(df: DataFrame, **by: Column) -> DataFrame:
+    """Per column: row count, NULLs, distinct non-NULL values, and the smallest and largest of them.
 
-    Each column is grouped by its own values, which reads that column alone and
-    combines repeats before the shuffle.  Distinct counts are exact; grouping
-    normalises NaN and -0.0, so all NaNs are one value and -0.0 equals 0.0.
+    With ``by`` (name=expression) there is one row per group and column.  Each
+    column is grouped by its own values, which reads that column alone, combines
+    repeats before the shuffle and gives all figures at once.  Distinct counts are
+    exact; grouping normalises NaN and -0.0, so all NaNs are one value and -0.0
+    equals 0.0.  Doubles have their extremes in ``min_amount`` and ``max_amount``,
+    NaN above every number; other columns have theirs as text in ``min_value`` and
+    ``max_value``, text in code-point order.
     """
-    def profile(name: str) -> DataFrame:
-        values = df.select(F.col(f"`{name}`").alias("v")).groupBy("v").agg(F.count("*").alias("n"))
-        return values.agg(
-            F.lit(name).alias("column_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+    def profile(field: StructField) -> DataFrame:
+        number = isinstance(field.dataType, FractionalType)
+        values = df.select(*[c.alias(n) for n, c in by.items()], F.col(f"`{field.name}`").alias("v")).groupBy(*by, "v").agg(F.count("*").alias("n"))
+
+        def extreme(of, wanted: bool, kind: str, name: str) -> Column:
+            return (of("v").cast(kind) if wanted else F.lit(None).cast(kind)).alias(name)
+
+        return values.groupBy(*by).agg(
+            F.lit(field.name).alias("column_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
             F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-            F.count("v").alias("distinct_values"))
+            F.count("v").alias("distinct_values"),
+            extreme(F.min, not number, "string", "min_value"), extreme(F.max, not number, "string", "max_value"),
+            extreme(F.min, number, "double", "min_amount"), extreme(F.max, number, "double", "max_amount"))
 
-    return reduce(DataFrame.unionAll, map(profile, df.columns))
+    return reduce(DataFrame.unionAll, map(profile, df.schema.fields))

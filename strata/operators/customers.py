@@ -117,6 +117,29 @@ def sessions(silver: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1) ->
                         sequences.local_time_of(F.col("last_t")).alias("session_end"), "events", "total_amount")
 
 
+def last_touch(silver: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """Credit each purchase to the channel of the customer's last view or cart action at or before it.
+
+    Event time is the plain 'yyyy-MM-dd HH:mm:ss' text as written, without a zone;
+    rows without it or without a customer take no part.  Of several touches at the
+    same time the smallest channel counts.  A purchase without a touch has NULLs.
+    """
+    kind = F.col("event_type")
+    rows = (silver.where(F.col("customer_id").isNotNull() & kind.isin("purchase", "view", "add_to_cart"))
+                  .select("customer_id", "event_id", "amount", "channel", (kind == "purchase").alias("bought"),
+                          parsing.plain_local_time(F.col("event_ts")).alias("purchase_time"))
+                  .where(F.col("purchase_time").isNotNull())
+                  .withColumn("_t", sequences.micros_of(F.col("purchase_time"), zone_less=True)))
+    # One touch for each time, so that the latest is also the right one of several.
+    touches = rows.where(~F.col("bought")).groupBy("customer_id", "_t").agg(F.min("channel").alias("channel"))
+    purchases = rows.where("bought").drop("channel")
+    both = purchases.unionByName(touches.withColumn("bought", F.lit(False)), allowMissingColumns=True)
+    touch = F.when(~F.col("bought"), F.struct("_t", "channel"))
+    found = sequences.with_latest(both, ["customer_id"], "_t", bucket_hours * MICROS_PER_HOUR, touch, "touch").where("bought")
+    return found.select("customer_id", "event_id", "purchase_time", "amount",
+                        sequences.local_time_of(F.col("touch._t")).alias("touch_time"), F.col("touch.channel").alias("touch_channel"))
+
+
 def weekly_cohorts(silver: DataFrame) -> DataFrame:
     """Customers by the week of their first event, and how many are active N weeks later.
 

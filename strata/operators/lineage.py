@@ -135,3 +135,55 @@ def downstream_of(edges: DataFrame, source: str) -> DataFrame:
         parts.append(new)
         frontier = new
     return _union(parts)
+
+
+def job_dependencies(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(jobs, links): every completed job once, and (job, needs) where a job reads what another has written."""
+    done = events.where((F.col("event_type") == "COMPLETE") & F.col("job_name").isNotNull())
+    reads = done.select("job_name", F.explode("inputs").alias("dataset")).where("dataset IS NOT NULL").distinct()
+    writes = done.select(F.col("job_name").alias("needs"), F.explode("outputs").alias("dataset")).where("dataset IS NOT NULL").distinct()
+    return done.select("job_name").distinct(), reads.join(writes, "dataset").select(F.col("job_name").alias("job"), "needs").distinct()
+
+
+def longest_paths(links: DataFrame, limit_steps: bool = False) -> DataFrame:
+    """(job, needs, steps) for all pairs that links (job, needs) join, with the number of links on the longest path.
+
+    Every round joins the paths found so far end to end and so doubles their
+    length: a chain of a thousand links takes ten rounds.  ``limit_steps`` counts
+    every path as one step, for graphs with circles, whose paths have no longest.
+    """
+    paths = _settle(links.select("job", "needs", F.lit(1).alias("steps")))
+    known = None
+    while True:
+        onward = paths.select(F.col("job").alias("needs"), F.col("needs").alias("last"), F.col("steps").alias("more"))
+        steps = F.lit(1) if limit_steps else F.col("steps") + F.col("more")
+        longer = paths.join(onward, "needs").select("job", F.col("last").alias("needs"), steps.alias("steps"))
+        paths = _settle(paths.unionByName(longer).groupBy("job", "needs").agg(F.max("steps").alias("steps")))
+        now = paths.agg(F.count("*"), F.sum("steps")).first()
+        if now == known:
+            return paths
+        known = now
+
+
+def rebuild_order(events: DataFrame) -> DataFrame:
+    """Stage in which each job must rerun to rebuild all datasets: after every job that it depends on.
+
+    A job depends on those that write what it reads, in any completed run.  Jobs
+    that depend on each other in a circle share a stage, and ``cycle`` names the
+    circle by its first job; it is NULL for all others.  Stages start at 1.
+    """
+    jobs, links = job_dependencies(events)
+    links = _settle(links.where("job <> needs"))
+    reach = longest_paths(links, limit_steps=True)
+    back = reach.select(F.col("job").alias("needs"), F.col("needs").alias("job"))
+    circles = reach.join(back, ["job", "needs"]).groupBy("job").agg(F.min("needs").alias("cycle"))
+    grouped = _settle(jobs.join(circles, jobs["job_name"] == circles["job"], "left")
+                          .select("job_name", "cycle", F.coalesce("cycle", "job_name").alias("grp")))
+
+    def group_of(job: str, name: str) -> DataFrame:
+        return grouped.select(F.col("job_name").alias(job), F.col("grp").alias(name))
+
+    between = links.join(group_of("job", "a"), "job").join(group_of("needs", "b"), "needs").where("a <> b")
+    depth = longest_paths(between.select(F.col("a").alias("job"), F.col("b").alias("needs")).distinct()).groupBy("job").agg(F.max("steps").alias("steps"))
+    return (grouped.join(depth, grouped["grp"] == depth["job"], "left")
+                   .select("job_name", (F.coalesce("steps", F.lit(0)) + 1).cast("int").alias("stage"), "cycle"))

@@ -45,6 +45,21 @@ def with_previous(df: DataFrame, keys: list[str], order: str, bucket: str, out:
                 .drop("_prev_in_bucket", "_prev_bucket_last"))
 
 
+def with_latest(df: DataFrame, keys: list[str], t: str, bucket_size: int, event: Column, out: str) -> DataFrame:
+    """Add ``out``: the event with the greatest time so far in the row's key, NULL if there is none yet.
+
+    ``event`` is a struct that starts with the time ``t``, or NULL in rows that
+    are none; events at the row's own time count, and of several at one time the
+    greatest is taken.  Keys must be non-NULL.
+    """
+    rows = df.withColumn("_bucket", F.floor(F.col(t) / F.lit(bucket_size))).withColumn("_event", event)
+    so_far = F.max("_event").over(Window.partitionBy(*keys, "_bucket").orderBy(t))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*keys, "_bucket").agg(F.max("_event").alias("_last")).withColumn("_carried", F.max("_last").over(before)).drop("_last")
+    return (rows.withColumn("_inside", so_far).join(carried, [*keys, "_bucket"], "left")
+                .withColumn(out, F.coalesce("_inside", "_carried")).drop("_bucket", "_event", "_inside", "_carried"))
+
+
 def sessions(df: DataFrame, keys: list[str], t: str, gap: int, bucket_size: int, sums: dict[str, Column]) -> DataFrame:
     """One row per session: the keys, ``first_t`` and ``last_t``, and a sum over its rows for each of ``sums``.
 

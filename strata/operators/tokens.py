@@ -24,16 +24,16 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     not valid JSON (empty text included) or a ``value`` that is not a string.
     Otherwise ``ok`` with the decoded string (escapes resolved, white space kept).
     """
-    v = payloads.parse(F.col(body))
+    v = F.col("_json")
     value_type = payloads.member_type(v, "value")
     status = (F.when(F.col(body).isNull(), MISSING)
                .when(v.isNull(), INVALID)
                .when(~payloads.is_object(v) | ~payloads.has_member(v, "value"), MISSING)
                .when(value_type != "STRING", INVALID)
                .otherwise(OK))
-    return (requests.withColumn("status", status)
+    return (payloads.with_parsed(requests, F.col(body), "_json").withColumn("status", status)
                     .withColumn("value", F.when(F.col("status") == OK,
-                                                payloads.string_member(v, "value"))))
+                                                payloads.string_member(v, "value"))).drop("_json"))
 
 
 def issue_tokens(checked: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from strata.functions import parsing
 from strata.operators import aggregate, approx, customers, documents, quality
 from strata.operators.refine import refine_bronze
 from strata.session import run_folder
@@ -46,6 +47,7 @@ def ingest(bronze: DataFrame, silver_path: str, on_error: str = "fail",
 
 def append_silver(silver: DataFrame, silver_path: str) -> None:
     """Append typed rows to silver in the folders the table has: by event date, and by load if a stream writes it too."""
+    note_columns(silver, silver_path)
     if files.marker_exists(silver.sparkSession, silver_path, BY_LOAD):
         files.partitioned_append(silver.withColumn(LOAD, F.lit("batch")), silver_path, ["event_date", LOAD])
     else:
@@ -67,6 +69,7 @@ def open_for_streams(spark: SparkSession, silver_path: str) -> None:
 
 def replace_load(silver: DataFrame, silver_path: str, load_id: str) -> None:
     """Write one load into silver; writing the same load again replaces it."""
+    note_columns(silver, silver_path)
     files.partitions_overwrite(silver.withColumn(LOAD, F.lit(load_id)), silver_path, ["event_date", LOAD])
     files.write_marker(silver.sparkSession, silver_path)
 
@@ -77,20 +80,29 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, on
     ingest(files.csv_scan(spark, bronze_path, **csv_options), silver_path, on_error)
 
 
+def note_columns(silver: DataFrame, silver_path: str) -> None:
+    """Record the columns of rows that are about to be written, so that readers needn't open files to find them."""
+    spark = silver.sparkSession
+    if not files.recorded_columns(spark, silver_path) and files.path_exists(spark, silver_path):
+        files.record_columns(spark, silver_path, silver_schema(spark, silver_path))
+    files.record_columns(spark, silver_path, silver.schema)
+
+
 def silver_schema(spark: SparkSession, silver_path: str) -> StructType:
-    """Silver's known columns, then whatever else its files hold, then event_date.
+    """Silver's known columns, then whatever else was written to it, then event_date.
 
-    The schemas of all files are merged, so columns that later landing files added
-    are there too.  event_date is a date even when the only partition is the NULL
-    one.  A table without files has the known columns.
+    Added columns come from the table's own record.  A table without one has the
+    schemas of all its files merged.  event_date is a date even when the only
+    partition is the NULL one.  A table without files has the known columns.
     """
-    try:
-        there = files.parquet_scan(spark, silver_path, merge_schema=True).schema
-    except AnalysisException as e:
-        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return SILVER_SCHEMA
-    added = [f for f in there.fields if f.name not in (*SILVER_SCHEMA.names, LOAD)]
+    there = files.recorded_columns(spark, silver_path)
+    if not there:
+        try:
+            there = files.parquet_scan(spark, silver_path, merge_schema=True).schema.fields
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    added = [f for f in there if f.name not in (*SILVER_SCHEMA.names, LOAD)]
     return StructType([*SILVER_SCHEMA.fields[:-1], *added, SILVER_SCHEMA.fields[-1]])
 
 
@@ -222,6 +234,17 @@ def silver_date_range(spark: SparkSession, tables_dir: str, first: str = "2024-0
     return silver.where(F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
+def load_quality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures of every day's landing files per silver column, to spot a broken feed."""
+    silver = silver_table(spark, tables_dir)
+    return aggregate.dataset_profile(silver, ingest_date=parsing.ingest_date(F.col("file_name")))
+
+
+def purchases_with_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the time and channel of the customer's last view or cart action before it."""
+    return customers.last_touch(silver_rows(spark, tables_dir))
+
+
 def silver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-column profile of silver: rows, NULLs and exact distinct values.
 
@@ -237,7 +260,7 @@ def silver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = files.file_stats(spark, silver_path).first()
     written = {**metrics, "files": stats["files"], "bytes": stats["bytes"]}
     spark.createDataFrame([written]).write.parquet(f"{folder}/write_metrics")
-    return aggregate.dataset_profile(read_silver(spark, silver_path))
+    return aggregate.dataset_profile(read_silver(spark, silver_path)).select("column_name", "rows", "nulls", "distinct_values")
 
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

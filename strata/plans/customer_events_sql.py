@@ -216,3 +216,27 @@ SELECT event_date, channel,
        END AS purchase_rate
 FROM ({SILVER}) GROUP BY event_date, channel
 """
+
+LAST_TOUCH = f"""
+WITH e AS (SELECT *, TRY_CAST(event_ts AS TIMESTAMP) AS ts FROM ({SILVER})
+           WHERE customer_id IS NOT NULL
+             AND regexp_full_match(event_ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
+touches AS (SELECT customer_id, ts, MIN(channel) AS channel FROM e
+            WHERE event_type IN ('view', 'add_to_cart') AND ts IS NOT NULL GROUP BY customer_id, ts),
+purchases AS (SELECT * FROM e WHERE event_type = 'purchase' AND ts IS NOT NULL)
+SELECT p.customer_id, p.event_id, p.ts AS purchase_time, p.amount, t.ts AS touch_time, t.channel AS touch_channel
+FROM purchases p ASOF LEFT JOIN touches t ON p.customer_id = t.customer_id AND p.ts >= t.ts
+"""
+
+_HISTORY_PART = """
+SELECT ingest_date, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       COUNT(DISTINCT {c}) AS distinct_values, {values} FROM silver GROUP BY ingest_date
+"""
+_TEXT_EXTREMES = ("CAST(MIN({c}) AS VARCHAR) AS min_value, CAST(MAX({c}) AS VARCHAR) AS max_value, "
+                  "CAST(NULL AS DOUBLE) AS min_amount, CAST(NULL AS DOUBLE) AS max_amount")
+_AMOUNT_EXTREMES = "NULL AS min_value, NULL AS max_value, MIN(amount) AS min_amount, MAX(amount) AS max_amount"
+LOAD_QUALITY = (
+    "WITH silver AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(file_name, "
+    f"'customer/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:/|$)', 1), '') AS DATE) AS ingest_date FROM ({SILVER})) "
+    + " UNION ALL ".join(_HISTORY_PART.format(c=c, values=_AMOUNT_EXTREMES if c == "amount" else _TEXT_EXTREMES.format(c=c))
+                         for c in SILVER_COLUMNS))

@@ -50,3 +50,8 @@ def downstream_impact(spark: SparkSession, tables_dir: str, source: str = CUSTOM
 def source_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets read by completed runs but never written by one."""
     return lineage.source_datasets(events(spark, tables_dir))
+
+
+def rebuild_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage in which each job must rerun to rebuild all datasets, with circles marked."""
+    return lineage.rebuild_order(events(spark, tables_dir))

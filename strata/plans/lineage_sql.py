@@ -64,3 +64,18 @@ written AS (SELECT DISTINCT unnest(outputs) AS dataset FROM done)
 SELECT dataset, COUNT(DISTINCT job_name) AS reader_jobs, MAX(event_time) AS last_read_at
 FROM reads WHERE dataset NOT IN (SELECT dataset FROM written) GROUP BY dataset
 """
+
+REBUILD_ORDER = """
+WITH RECURSIVE done AS (SELECT * FROM lineage_events WHERE event_type = 'COMPLETE' AND job_name IS NOT NULL),
+reads AS (SELECT DISTINCT job_name AS job, unnest(inputs) AS dataset FROM done),
+writes AS (SELECT DISTINCT job_name AS needs, unnest(outputs) AS dataset FROM done),
+links AS (SELECT DISTINCT job, needs FROM reads JOIN writes USING (dataset) WHERE job <> needs),
+reach AS (SELECT job, needs FROM links UNION SELECT reach.job, links.needs FROM reach JOIN links ON reach.needs = links.job),
+circles AS (SELECT a.job, MIN(a.needs) AS cycle FROM reach a JOIN reach b ON a.job = b.needs AND a.needs = b.job GROUP BY a.job),
+jobs AS (SELECT j.job_name, c.cycle, COALESCE(c.cycle, j.job_name) AS grp
+         FROM (SELECT DISTINCT job_name FROM done) j LEFT JOIN circles c ON j.job_name = c.job),
+steps AS (SELECT DISTINCT a.grp AS job, b.grp AS needs FROM links
+          JOIN jobs a ON a.job_name = links.job JOIN jobs b ON b.job_name = links.needs WHERE a.grp <> b.grp),
+stages(grp, stage) AS (SELECT grp, 1 FROM jobs UNION SELECT steps.job, stage + 1 FROM stages JOIN steps ON steps.needs = stages.grp)
+SELECT job_name, CAST(MAX(stage) AS INTEGER) AS stage, cycle FROM jobs JOIN stages USING (grp) GROUP BY job_name, cycle
+"""

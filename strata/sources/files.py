@@ -7,11 +7,18 @@ Paths are Hadoop URIs (``s3a://``, ``gs://``, ``file:``); store settings such as
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 MARKER = "_SUCCESS"
+#: What a marker holds while its dataset is being changed.
+UNFINISHED = b"being written"
+#: Folder below a table with one small file for every set of columns that was written to it.
+COLUMNS = "_columns"
 
 # CSV settings that keep text exactly: RFC 4180 quoting, no trimming, and a
 # NULL spelling ('\u0000') that never occurs, so an unquoted empty field reads
@@ -120,15 +127,65 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The contents of one small file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, True)
+    stream.write(bytearray(content))
+    stream.close()
+
+
 def marker_exists(spark: SparkSession, folder: str, marker: str = MARKER) -> bool:
-    """Whether a dataset carries its completion marker (existence only, not age)."""
-    return path_exists(spark, f"{folder.rstrip('/')}/{marker}")
+    """Whether a dataset carries its completion marker (not how old it is) and isn't being changed."""
+    path = f"{folder.rstrip('/')}/{marker}"
+    return path_exists(spark, path) and read_file(spark, path) != UNFINISHED
+
+
+def write_marker(spark: SparkSession, folder: str, marker: str = MARKER, finished: bool = True) -> None:
+    """Create or refresh a completion marker: an empty file, or one that says that the dataset is being changed."""
+    write_file(spark, f"{folder.rstrip('/')}/{marker}", b"" if finished else UNFINISHED)
 
 
-def write_marker(spark: SparkSession, folder: str, marker: str = MARKER) -> None:
-    """Create (or refresh) an empty completion marker."""
-    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/{marker}")
-    fs.create(p, True).close()
+def record_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Note below the table at ``path`` that rows with these columns are written to it.
+
+    Every set of columns has a file of its own, so writers don't disturb each other.
+    """
+    text = schema.json().encode()
+    name = f"{path.rstrip('/')}/{COLUMNS}/{hashlib.sha256(text).hexdigest()[:16]}.json"
+    if not path_exists(spark, name):
+        write_file(spark, name, text)
+
+
+def recorded_columns(spark: SparkSession, path: str) -> list[StructField]:
+    """All columns that were noted for the table at ``path``, each once, in order of their names."""
+    folder = f"{path.rstrip('/')}/{COLUMNS}"
+    if not path_exists(spark, folder):
+        return []
+    fs, p = _fs_path(spark, folder)
+    noted = [StructType.fromJson(json.loads(read_file(spark, f.getPath().toString()))) for f in fs.listStatus(p)]
+    return sorted({f.name: f for schema in noted for f in schema.fields}.values(), key=lambda f: f.name)
+
+
+def data_files(spark: SparkSession, path: str, by: str, kind: DataType) -> DataFrame:
+    """(path, file, size, modified, partition value) of every data file below ``path``, without opening any.
+
+    ``file`` is spelled as in the readers' ``_metadata.file_path``.
+    """
+    listed = spark.read.format("binaryFile").load(path)
+    value = F.col(by).cast(kind) if by in listed.columns else F.lit(None).cast(kind)
+    return listed.select("path", F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"),
+                         F.col("modificationTime").alias("modified"), value.alias(by))
 
 
 def gated_scan(spark: SparkSession, path: str, marker: str = MARKER, **read) -> DataFrame:

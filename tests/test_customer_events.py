@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.operators import aggregate
+from strata.operators import aggregate, customers
 from strata.plans import customer_events as ce
 from strata.plans import customer_events_sql as sql
 from strata.sources import sync
@@ -32,6 +32,8 @@ CASES = [
     (ce.running_spend, sql.RUNNING_SPEND),
     (ce.rolling_spend, sql.ROLLING_SPEND),
     (ce.gold_in_usd, sql.GOLD_USD),
+    (ce.purchases_with_touch, sql.LAST_TOUCH),
+    (ce.load_quality_history, sql.LOAD_QUALITY),
 ]
 
 
@@ -97,3 +99,21 @@ def test_renaming_the_total_leaves_other_columns(spark):
     sums = spark.createDataFrame([("a", 1.0)], "customer_id string, sum double")
     assert aggregate.rename_measure(sums, "sum").columns == ["customer_id", "total_amount"]
     assert aggregate.rename_measure(sums, "absent").columns == sums.columns
+
+
+@pytest.mark.parametrize("job,statement", [(ce.purchases_with_touch, sql.LAST_TOUCH), (ce.load_quality_history, sql.LOAD_QUALITY)])
+def test_odd_rows_match_reference_sql(spark, job, statement):
+    assert_same_rows(job(spark, tables_dir("odd")), statement, "odd")
+
+
+def test_last_touch_carries_over_days_and_breaks_ties(spark):
+    # Made-up events: (type, time, channel) of one customer.
+    events = [("view", "2024-01-01 10:00:00", "web"), ("purchase", "2024-01-01 09:59:59", "x"), ("purchase", "2024-01-05 08:00:00", "x"),
+              ("add_to_cart", "2024-01-05 09:00:00", None), ("view", "2024-01-05 09:00:00", "store"), ("view", "2024-01-05 09:00:00", "app"),
+              ("purchase", "2024-01-05 09:00:00", "x"), ("view", "2024-01-06 00:00:00", None), ("purchase", "2024-01-06 00:00:00", "x"),
+              ("refund", "2024-01-06 01:00:00", "app"), ("purchase", "2024-02-30 00:00:00", "x"), ("purchase", "2024-01-07", "x")]
+    rows = [("c", "e", 1.0, kind, at, channel) for kind, at, channel in events]
+    silver = spark.createDataFrame(rows, "customer_id string, event_id string, amount double, event_type string, event_ts string, channel string")
+    found = sorted((str(r.purchase_time), str(r.touch_time), r.touch_channel) for r in customers.last_touch(silver, bucket_hours=1).collect())
+    assert found == [("2024-01-01 09:59:59", "None", None), ("2024-01-05 08:00:00", "2024-01-01 10:00:00", "web"),
+                     ("2024-01-05 09:00:00", "2024-01-05 09:00:00", "app"), ("2024-01-06 00:00:00", "2024-01-06 00:00:00", None)]

@@ -13,6 +13,7 @@ CASES = [
     (lp.dataset_freshness, sql.DATASET_FRESHNESS),
     (lp.upstream_closure, sql.UPSTREAM_CLOSURE),
     (lp.downstream_impact, sql.DOWNSTREAM_IMPACT),
+    (lp.rebuild_stages, sql.REBUILD_ORDER),
 ]
 
 
@@ -55,3 +56,18 @@ def test_downstream_includes_source_only_on_cycle(spark):
 
 def test_source_datasets(spark):
     assert_same_rows(lp.source_datasets(spark, tables_dir()), sql.SOURCE_DATASETS)
+
+
+def test_rebuild_order_of_a_long_chain_and_circles(spark):
+    # Job i reads what job i - 1 writes; jobs 20 to 24 and jobs 30 and 31 also feed each other back.
+    jobs = [(f"j{i:03}", [f"d{i - 1}", None], [f"d{i}"]) for i in range(70)]
+    jobs += [("j020", ["d24"], []), ("j030", ["d31"], None), ("alone", ["own"], ["own"]), ("alone", None, None), (None, ["d1"], ["d0"])]
+    events = spark.createDataFrame([("COMPLETE", *j) for j in jobs] + [("FAIL", "j000", ["d69"], ["x"])],
+                                   "event_type string, job_name string, inputs array<string>, outputs array<string>")
+    found = {r.job_name: (r.stage, r.cycle) for r in lineage.rebuild_order(events).collect()}
+    expected, stage = {"alone": (1, None)}, 0
+    for i in range(70):
+        stage += i not in (21, 22, 23, 24, 31)
+        expected[f"j{i:03}"] = (stage, "j020" if 20 <= i <= 24 else "j030" if i in (30, 31) else None)
+    assert found == expected
+    assert lineage.rebuild_order(events.limit(0)).count() == 0

@@ -2,8 +2,12 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from strata.operators import aggregate, customers
+from strata.operators.messages import decode_access_log
 from strata.operators.refine import refine_bronze
+from strata.operators.tokens import validate_requests
 from strata.plans import customer_events as ce
 from strata.plans import tokens as tp
 from strata.sources.tables import read_table
@@ -49,6 +53,14 @@ def test_token_plans_have_no_python(spark):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_payloads_are_parsed_once(spark):
+    rows = spark.createDataFrame([("{}",)], "body string").withColumn("value", F.encode("body", "UTF-8"))
+    messages = rows.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(1).alias("offset"), F.current_timestamp().alias("timestamp"), "value")
+    for df in (validate_requests(rows.select("body")).where("status = 'ok'"), decode_access_log(messages)[0].where("status > 499")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall("parseJson|parse_json", plan)) == 1
+
+
 def test_sessions_never_window_by_customer_alone(spark):
     plan = _plan(customers.sessions(_silver(spark)))
     # Windows over rows (column _t) are partitioned by customer and time bucket; only pieces of sessions are not.
