@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.llm.page_layouts import labelled_pages
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+COMMENTS = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)"
+#: Comments and tags; the last group is a tag that doesn't end.  In loose markup a quote doesn't hide the end of a tag.
+MARKUP = re.compile(COMMENTS + r"""((?:[^"'>]|"[^"]*+"|'[^']*+')*+)>|(<[/!?a-zA-Z])""", re.S)
+LOOSE_MARKUP = re.compile(COMMENTS + r"([^>]*+)>|(<[/!?a-zA-Z])", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is never text.
@@ -64,6 +68,8 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
     """
     nodes, texts = [Node("", -1, 0, (), False, 0)], []
     stack: list[tuple[str, int]] = [("", 0)]
+    # Where in the stack each tag is open.
+    opened: defaultdict[str, list[int]] = defaultdict(list)
     block = total = links = at = 0
 
     def read(text: str) -> None:
@@ -84,6 +90,7 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
         nonlocal links, block
         while len(stack) > depth:
             tag, index = stack.pop()
+            opened[tag].pop()
             links -= tag == "a"
             block += tag not in INLINE
             if index != stack[-1][1]:
@@ -94,17 +101,23 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
                 parent.nodes += node.nodes
                 parent.inputs += node.inputs
 
-    while found := MARKUP.search(page, at):
+    markup = MARKUP
+    while found := markup.search(page, at):
+        closing, tag, attributes, endless = found.groups()
+        if endless:
+            # A quote stays open to the end of the page, or no tag ends any more.
+            if markup is LOOSE_MARKUP:
+                break
+            markup = LOOSE_MARKUP
+            continue
         read(page[at:found.start()])
         at = found.end()
-        closing, tag, attributes = found.groups()
         if tag is None:
             continue
         tag = tag.lower()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag]:
+                close(opened[tag][-1])
             continue
         if tag in UNREAD and not attributes.endswith("/"):
             end = re.compile(f"</{tag}", re.I).search(page, at)
@@ -119,11 +132,10 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
         inline = tag in INLINE
         if not inline:
             shut, within = CLOSES.get(tag, (frozenset(), frozenset()))
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in within or stack[i][0] in ("table", "td", "th") and tag not in CLOSES:
-                    break
-                if stack[i][0] == "p" or stack[i][0] in shut:
-                    close(i)
+            edge = max((opened[t][-1] for t in (within if tag in CLOSES else ("table", "td", "th")) if opened[t]), default=0)
+            ended = [opened[t][at_edge] for t in {"p", *shut} if (at_edge := bisect_right(opened[t], edge)) < len(opened[t])]
+            if ended:
+                close(min(ended))
             block += 1
         names = tuple(t.lower() for m in NAMES.findall(attributes) for t in TOKEN.findall(max(m))) if attributes else ()
         if inline and (not names or tag == "a"):
@@ -133,6 +145,7 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
             nodes.append(Node(tag, parent, nodes[parent].depth + 1, names, "data-aside" in attributes, total))
         links += tag == "a"
         nodes[index].inputs += tag in ("button", "label")
+        opened[tag].append(len(stack))
         stack.append((tag, index))
     read(page[at:])
     close(1)

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -236,3 +237,10 @@ def test_empty_tables_give_empty_results(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     vectors = vector_search.whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"), "vec_id", "embedding")
     assert vector_search.top_k(vectors, vectors).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a href="', '<a">"', "<li>", "</p><div>", "<p><b>"])
+def test_pages_of_open_tags_take_seconds(piece):
+    started = time.monotonic()
+    nodes, texts = html_extraction.parse_page("<p>first words</p>" + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 30 and texts[0][2] == "first words" and len(nodes) > 1
