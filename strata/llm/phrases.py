@@ -121,10 +121,21 @@ def frequent_phrases(dealt: DataFrame, least: int, longest: int, shards: int, sl
     return stored(reduce(DataFrame.unionByName, done), "frequent-phrases")
 
 
-def describe_phrases(wanted, longest: int, every: int):
+def shares_of(phrases: DataFrame, halvings: Column, slots: int) -> np.ndarray:
+    """Four bits for each slot: 0 if no phrase takes it, else 1 plus how often the share of its occurrences to read is halved."""
+    code = (F.greatest(halvings, F.lit(0)) + 1).cast("long")
+    slot = F.col("phrase").bitwiseAND(F.lit(slots - 1))
+    words = phrases.select(F.shiftright(slot, 4).alias("word"), F.least(code, F.lit(15)).alias("code"), (slot.bitwiseAND(F.lit(15)) * 4).cast("int").alias("at"))
+    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(code, at)")).alias("bits")).toArrow()
+    table = np.zeros(slots // 16, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def describe_phrases(wanted, longest: int):
     """mapInArrow from (grp, text) to rows for the wanted phrases: their text and the hashes of their parts.
 
-    One in ``every`` occurrences is read, so that a phrase isn't sent by all tasks that hold it.
+    Only a share of a phrase's occurrences is read, so that it isn't sent by all tasks that hold it.
     """
     names = ["phrase", "grp", "words", "size", "whole", "firsts", "rests"]
 
@@ -133,9 +144,10 @@ def describe_phrases(wanted, longest: int, every: int):
         for rows, data, bounds in text_slices(batches, "text", 4 << 20):
             starts, ends, hashes, left = phrase_hashes(data, bounds, group_hashes(rows.column("grp")), longest)
             for k in range(2, longest + 1):
-                chosen = (left >= k) & (mixed(hashes[k] + starts.astype(np.uint64)) % np.uint64(every) == 0)
-                at = np.flatnonzero(chosen)
-                at = at[marked(table, hashes[k][at])]
+                slot = hashes[k] & np.uint64(2 * len(table) - 1)
+                share = (table[slot >> np.uint64(1)] >> (4 * (slot & np.uint64(1))).astype(np.uint8)) & 15
+                rest = (np.uint64(1) << np.maximum(share, 1).astype(np.uint64) - np.uint64(1)) - np.uint64(1)
+                at = np.flatnonzero((left >= k) & (share > 0) & (mixed(hashes[k] + starts.astype(np.uint64)) & rest == 0))
                 found, first = np.unique(hashes[k][at], return_index=True)
                 new = ~np.isin(found, known)
                 found, at = found[new], at[first[new]]
@@ -183,11 +195,11 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     dealt = stored(docs.where("text <> ''"), "text-shards", "shard")
     counted = frequent_phrases(dealt, least, longest, shards, slots)
 
-    # Frequent phrases are described from an eighth of their occurrences; all are read for those that this misses.
+    # Each phrase is described from four to eight of its occurrences or so; all are read for those that this misses.
     missing, described = counted.where("size > 1"), []
-    for every in (8, 1):
-        wanted = spark.sparkContext.broadcast(slot_bits(missing, "phrase", slots).tobytes())
-        texts = dealt.select("grp", "text").mapInArrow(describe_phrases(wanted, longest, every), DESCRIPTION).dropDuplicates(["phrase"])
+    for halvings in (F.floor(F.log2(F.col("n") / 4)), F.lit(0)):
+        wanted = spark.sparkContext.broadcast(shares_of(missing, halvings, slots).tobytes())
+        texts = dealt.select("grp", "text").mapInArrow(describe_phrases(wanted, longest), DESCRIPTION).dropDuplicates(["phrase"])
         described.append(stored(texts.join(missing.select("phrase", F.col("n").alias("a")), "phrase"), "phrases"))
         wanted.destroy()
         missing = missing.join(described[-1], "phrase", "left_anti")
