@@ -6,23 +6,34 @@ written as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import language_id, line_rules, ngram_join, packing, queries
 from strata.llm.support import stored
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns in one, out of reach of columns that an operator adds."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"))
+
+
+def restored(judged: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with those in ``changed`` replaced."""
+    columns = {c: F.col("text") if c == "text" else F.col("document").getField(c) for c in docs.columns}
+    return judged.select(*[changed.get(c, column).alias(c) for c, column in columns.items()])
+
+
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their bad lines."""
-    judged = line_rules.apply_line_rules(docs).where("kept")
-    return judged.withColumn("text", F.col("clean_text")).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    judged = line_rules.apply_line_rules(set_aside(docs)).where("kept")
+    return restored(judged, docs, text=F.col("clean_text"), n_chars=F.char_length("clean_text").cast("long"))
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages learned from the table of documents."""
-    named = language_id.identify_language(docs, queries.language_tree(spark, tables_dir))
-    return named.where("lang_pred <> 'und' AND score >= 0.5").select(docs.columns)
+    named = language_id.identify_language(set_aside(docs), queries.language_tree(spark, tables_dir))
+    return restored(named.where("lang_pred <> 'und' AND score >= 0.5"), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
