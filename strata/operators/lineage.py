@@ -187,3 +187,45 @@ def rebuild_order(events: DataFrame) -> DataFrame:
     depth = longest_paths(between.select(F.col("a").alias("job"), F.col("b").alias("needs")).distinct()).groupBy("job").agg(F.max("steps").alias("steps"))
     return (grouped.join(depth, grouped["grp"] == depth["job"], "left")
                    .select("job_name", (F.coalesce("steps", F.lit(0)) + 1).cast("int").alias("stage"), "cycle"))
+
+
+def completed_runs(events: DataFrame) -> DataFrame:
+    """(run_id, begun, ended, job_name, inputs, outputs) of every run that started and then completed.
+
+    The first START and the first COMPLETE count.  Datasets are those of all its
+    COMPLETE events, and of several job names the smallest is taken.
+    """
+    done = F.col("event_type") == "COMPLETE"
+
+    def datasets(column: str):
+        return F.array_compact(F.array_distinct(F.flatten(F.collect_set(F.when(done, F.col(column))))))
+
+    runs = events.where("run_id IS NOT NULL").groupBy("run_id").agg(
+        F.min(F.when(F.col("event_type") == "START", F.col("event_time"))).alias("begun"),
+        F.min(F.when(done, F.col("event_time"))).alias("ended"), F.min(F.when(done, F.col("job_name"))).alias("job_name"),
+        datasets("inputs").alias("inputs"), datasets("outputs").alias("outputs"))
+    return runs.where("begun <= ended")
+
+
+def correction_arrivals(events: DataFrame, source: str, corrected_at: str) -> DataFrame:
+    """When a correction of ``source`` first reached other datasets, and the job that brought it.
+
+    A run carries the correction if it began when one of its inputs already had
+    it; its outputs have it when the run ends.  Each round looks at the datasets
+    that the last round's runs wrote, and a run is taken once, so there are as many
+    rounds as the longest chain of runs has links.
+    """
+    runs = _settle(completed_runs(events))
+    reads = runs.select("run_id", "begun", F.explode("inputs").alias("dataset"))
+    writes = runs.select("run_id", "ended", "job_name", F.explode("outputs").alias("dataset"))
+    start = F.to_timestamp(F.lit(corrected_at))
+    carriers = _settle(reads.where((F.col("dataset") == source) & (F.col("begun") >= start)).select("run_id").distinct())
+    parts = [carriers]
+    while not carriers.isEmpty():
+        reached = writes.join(carriers, "run_id", "left_semi").groupBy("dataset").agg(F.min("ended").alias("at"))
+        next_runs = reads.join(reached, "dataset").where("begun >= at").select("run_id").distinct()
+        carriers = _settle(next_runs.join(_union(parts), "run_id", "left_anti"))
+        parts.append(carriers)
+    first = F.min(F.struct("ended", F.col("job_name").isNull().alias("unnamed"), "job_name"))
+    return (writes.join(_union(parts), "run_id", "left_semi").groupBy("dataset").agg(first.alias("first"))
+                  .select("dataset", F.col("first.ended").alias("corrected_at"), "first.job_name"))

@@ -9,9 +9,9 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from strata.functions import parsing
 from strata.operators import aggregate, approx, customers, documents, quality
-from strata.operators.refine import refine_bronze
+from strata.operators.refine import REQUIRED_COLUMNS, refine_bronze
 from strata.session import run_folder
-from strata.sources import files, jdbc, warehouse
+from strata.sources import feed, files, jdbc, warehouse
 from strata.sources.tables import read_table
 
 LENIENT = "null"
@@ -80,6 +80,14 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, on
     ingest(files.csv_scan(spark, bronze_path, **csv_options), silver_path, on_error)
 
 
+def ingest_feed(spark: SparkSession, landing_path: str, silver_path: str, on_error: str = "fail") -> None:
+    """Landing CSV whose columns change from file to file, to silver; large files are read by many tasks.
+
+    Nothing is written if any file lacks a required column.
+    """
+    ingest(feed.feed_scan(spark, landing_path, REQUIRED_COLUMNS), silver_path, on_error)
+
+
 def note_columns(silver: DataFrame, silver_path: str) -> None:
     """Record the columns of rows that are about to be written, so that readers needn't open files to find them."""
     spark = silver.sparkSession

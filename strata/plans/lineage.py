@@ -55,3 +55,11 @@ def source_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stage in which each job must rerun to rebuild all datasets, with circles marked."""
     return lineage.rebuild_order(events(spark, tables_dir))
+
+
+def correction_arrival(spark: SparkSession, tables_dir: str, source: str = CUSTOMER_SILVER,
+                       corrected_at: str = "2024-02-01T00:00:00Z") -> DataFrame:
+    """When a correction of ``source`` reached each dataset made from it; NULL for those that still lack it."""
+    ev = events(spark, tables_dir)
+    derived = lineage.downstream_of(lineage.dataset_edges(ev), source).select("dataset").where(F.col("dataset") != source)
+    return derived.join(lineage.correction_arrivals(ev, source, corrected_at), "dataset", "left")

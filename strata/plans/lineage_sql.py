@@ -79,3 +79,24 @@ steps AS (SELECT DISTINCT a.grp AS job, b.grp AS needs FROM links
 stages(grp, stage) AS (SELECT grp, 1 FROM jobs UNION SELECT steps.job, stage + 1 FROM stages JOIN steps ON steps.needs = stages.grp)
 SELECT job_name, CAST(MAX(stage) AS INTEGER) AS stage, cycle FROM jobs JOIN stages USING (grp) GROUP BY job_name, cycle
 """
+
+CORRECTION_ARRIVAL = f"""
+WITH RECURSIVE done AS (SELECT * FROM lineage_events WHERE event_type = 'COMPLETE'),
+runs AS (SELECT run_id, s.begun, d.ended, d.job_name
+         FROM (SELECT run_id, MIN(event_time) AS begun FROM lineage_events WHERE event_type = 'START' GROUP BY run_id) s
+         JOIN (SELECT run_id, MIN(event_time) AS ended, MIN(job_name) AS job_name FROM done GROUP BY run_id) d USING (run_id)
+         WHERE begun <= ended),
+reads AS (SELECT DISTINCT run_id, unnest(inputs) AS dataset FROM done),
+writes AS (SELECT DISTINCT run_id, unnest(outputs) AS dataset FROM done),
+carriers AS (
+  SELECT run_id, ended FROM runs JOIN reads USING (run_id)
+  WHERE dataset = 's3a://refined/customer_events/' AND begun >= TIMESTAMP '2024-02-01 00:00:00'
+  UNION
+  SELECT runs.run_id, runs.ended FROM carriers JOIN writes ON writes.run_id = carriers.run_id
+  JOIN reads ON reads.dataset = writes.dataset JOIN runs ON runs.run_id = reads.run_id AND runs.begun >= carriers.ended),
+arrivals AS (SELECT dataset, runs.ended, job_name FROM carriers JOIN runs USING (run_id) JOIN writes USING (run_id)),
+firsts AS (SELECT dataset, MIN(ended) AS corrected_at FROM arrivals GROUP BY dataset)
+SELECT i.dataset, f.corrected_at,
+       (SELECT MIN(job_name) FROM arrivals a WHERE a.dataset = f.dataset AND a.ended = f.corrected_at) AS job_name
+FROM ({DOWNSTREAM_IMPACT}) i LEFT JOIN firsts f USING (dataset) WHERE i.dataset <> 's3a://refined/customer_events/'
+"""

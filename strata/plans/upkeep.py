@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.parsing import utc_date
+from strata.operators import summaries
 from strata.plans import customer_events as ce
+from strata.session import run_folder
 from strata.sources import files, sync
+from strata.sources.tables import read_table
 
 
 def without_copies(silver: DataFrame) -> DataFrame:
@@ -72,3 +76,25 @@ def gold_versions(silver: DataFrame) -> DataFrame:
 def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of the daily totals, so that a report can be repeated as of any day."""
     return gold_versions(ce.silver_rows(spark, tables_dir))
+
+
+def summarise_days(silver: DataFrame, latencies: DataFrame, summaries_path: str) -> None:
+    """Store a small summary of each day in the given rows; summaries of other days stay as they are.
+
+    Pass all rows of the days to be summarised: a day that has a summary gets a new one.
+    """
+    files.partitions_overwrite(summaries.daily_summaries(silver, latencies), summaries_path, "day")
+
+
+def answer_latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, latency_seconds) of every answer of the token service, by UTC date."""
+    requests, lookups = read_table(spark, tables_dir, "token_requests"), read_table(spark, tables_dir, "token_lookups")
+    return (requests.select(utc_date(F.col("received_at")).alias("day"), "latency_seconds")
+                    .unionByName(lookups.select(utc_date(F.col("requested_at")).alias("day"), "latency_seconds")))
+
+
+def period_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, active customers, spend and token latency per week and month, from stored daily summaries."""
+    path = f"{run_folder(spark, 'periods')}/days"
+    summarise_days(ce.silver_rows(spark, tables_dir), answer_latencies(spark, tables_dir), path)
+    return summaries.period_report(files.parquet_scan(spark, path, schema=summaries.SCHEMA))

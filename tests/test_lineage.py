@@ -1,6 +1,7 @@
 """Lineage jobs against reference SQL, and graph walks on small hand-made graphs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import lineage
 from strata.plans import lineage as lp
@@ -14,6 +15,7 @@ CASES = [
     (lp.upstream_closure, sql.UPSTREAM_CLOSURE),
     (lp.downstream_impact, sql.DOWNSTREAM_IMPACT),
     (lp.rebuild_stages, sql.REBUILD_ORDER),
+    (lp.correction_arrival, sql.CORRECTION_ARRIVAL),
 ]
 
 
@@ -71,3 +73,18 @@ def test_rebuild_order_of_a_long_chain_and_circles(spark):
         expected[f"j{i:03}"] = (stage, "j020" if 20 <= i <= 24 else "j030" if i in (30, 31) else None)
     assert found == expected
     assert lineage.rebuild_order(events.limit(0)).count() == 0
+
+
+def test_a_correction_spreads_only_through_later_runs(spark):
+    def run(name, job, begin, end, inputs, outputs):
+        day = "2024-02-01 {:02}:00:00"
+        return [(name, job, "START", day.format(begin), None, None), (name, job, "COMPLETE", day.format(end), inputs, outputs)]
+
+    # Made-up runs: one began too early, one reads a dataset before the correction came, and two end at once.
+    rows = (run("r1", "old", 1, 6, ["s"], ["a"]) + run("r2", "b-job", 3, 5, ["s", None], ["a", "b"]) + run("r3", "a-job", 2, 5, ["s"], ["a"])
+            + run("r4", "c-job", 4, 8, ["b"], ["c"]) + run("r5", "c-job", 5, 9, ["b"], ["c", "s"]) + run("r6", None, 9, 9, ["c"], ["d"])
+            + run("r7", "x", 9, 7, ["s"], ["e"]))
+    events = spark.createDataFrame(rows, "run_id string, job_name string, event_type string, event_time string, inputs array<string>, outputs array<string>")
+    got = lineage.correction_arrivals(events.withColumn("event_time", F.to_timestamp("event_time")), "s", "2024-02-01 02:00:00")
+    assert {r.dataset: (r.corrected_at.hour, r.job_name) for r in got.collect()} == {
+        "a": (5, "a-job"), "b": (5, "b-job"), "c": (9, "c-job"), "d": (9, None), "s": (9, "c-job")}
