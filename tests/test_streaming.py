@@ -161,3 +161,35 @@ def test_token_stream_grows_vault_once_across_restart(spark):
     vault = st.read_vault(spark, f"{base}/vault")
     assert sorted(r.value for r in vault.collect()) == ["abc", "old", "xyz"]
     assert vault.select("token").distinct().count() == 3
+
+
+def test_a_topic_takes_over_from_landing_files(spark):
+    base = run_folder(spark, "takeover")
+    archive, silver, gold, ckpt = (f"{base}/{n}" for n in ("topic", "silver", "gold", "ckpt"))
+
+    def arrive(first_offset, partition, *values):
+        # Made-up messages; offsets of each partition count on its own.
+        rows = [("t", partition, first_offset + i, None, None, v.encode()) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, topics.RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(archive)
+
+    def event(customer, amount):
+        return f'{{"customer_id": {customer}, "event_ts": "2024-01-01 10:00:00", "amount": "{amount}"}}'
+
+    def follow():
+        records = topics.subscribe(spark, {"path": archive}, "latest", files_per_batch=1, checkpoint=ckpt)
+        sinks.run_until_done(ingest.stream_topic_to_gold(records, silver, gold, f"{base}/bad", ckpt))
+        return {r.customer_id: r.total_amount for r in spark.read.schema(ce.GOLD_SCHEMA).parquet(gold).collect()}
+
+    ce.ingest(spark.createDataFrame([], ingest.BRONZE_SCHEMA), f"{base}/empty")
+    ce.silver_to_gold(spark, f"{base}/empty", gold)
+    arrive(0, 0, event('"7"', 100), event('"8"', 100))
+    assert follow() == {}
+    arrive(2, 0, event('"7"', 1), event('"7"', 1), "no json")
+    arrive(0, 1, event("null", 5))
+    assert follow() == {"7": 2.0, None: 5.0}
+    arrive(5, 0, event('"7"', 1))
+    assert follow() == {"7": 3.0, None: 5.0}
+    assert follow() == {"7": 3.0, None: 5.0}
+    assert [bytes(r.value) for r in spark.read.parquet(f"{base}/bad").collect()] == [b"no json"]
+    with pytest.raises(ValueError, match="checkpoint"):
+        topics.subscribe(spark, {"path": archive}, "latest")
