@@ -134,6 +134,35 @@ def customer_vault_pairs(silver: DataFrame, key: str) -> DataFrame:
     return ids.select(token_of(F.col("value"), key).alias("token"), "value")
 
 
+def tokenized_totals(tokenized: DataFrame) -> DataFrame:
+    """Daily totals per customer token."""
+    return tokenized.groupBy("customer_token", "event_date").agg(F.sum("amount").alias("total_amount"))
+
+
+def read_tokenized(spark: SparkSession, path: str) -> DataFrame:
+    """A tokenized silver table; event_date is a date even if no row has one."""
+    return spark.read.parquet(path).withColumn("event_date", F.col("event_date").cast("date"))
+
+
+def finish_rekey(spark: SparkSession, silver_path: str, vault_path: str, new_key: str, target_path: str) -> None:
+    """Give every row of tokenized silver its customer's token under ``new_key``, whatever key made the present one.
+
+    Old tokens are resolved through the vault, so no plaintext table is read.
+    Writes ``silver``, ``gold`` and ``vault`` below ``target_path``; readers move
+    there once all three are complete.  A token that the vault lacks stops the
+    job, as its customer would no longer join.
+    """
+    renewed = tok.rekey(spark.read.parquet(vault_path), new_key).dropDuplicates(["old_token"])
+    silver = read_tokenized(spark, silver_path)
+    unknown = F.raise_error(F.concat(F.lit("The vault lacks token "), "customer_token")).cast("string")
+    token = F.when(F.col("customer_token").isNotNull(), F.coalesce("new_token", unknown)).alias("customer_token")
+    joined = silver.join(renewed, silver["customer_token"] == renewed["old_token"], "left")
+    files.partitioned_append(joined.select(*[token if c == "customer_token" else f"`{c}`" for c in silver.columns]), f"{target_path}/silver")
+    files.partitioned_append(tokenized_totals(read_tokenized(spark, f"{target_path}/silver")), f"{target_path}/gold")
+    vault = renewed.select(F.col("new_token").alias("token"), "value").dropDuplicates(["token"])
+    vault.write.mode("errorifexists").parquet(f"{target_path}/vault")
+
+
 def tokenized_silver(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """Pseudonymise silver and record each customer's token in the vault."""
     folder = run_folder(spark, "tokenized-silver")
@@ -146,8 +175,7 @@ def tokenized_silver(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY
 
 def tokenized_gold(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """Daily totals keyed by customer token, from tokenized silver."""
-    t = tokenize_silver(silver_rows(spark, tables_dir), key)
-    return t.groupBy("customer_token", "event_date").agg(F.sum("amount").alias("total_amount"))
+    return tokenized_totals(tokenize_silver(silver_rows(spark, tables_dir), key))
 
 
 def detokenized_gold(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:

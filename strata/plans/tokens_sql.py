@@ -97,6 +97,12 @@ SELECT {token_sql('customer_id')} AS customer_token, event_ts, amount, currency,
 FROM ({_SILVER})
 """
 
+REKEYED_SILVER = f"""
+SELECT {token_sql('customer_id', SAMPLE_NEW_KEY)} AS customer_token, event_ts, amount, currency, channel, event_type, event_id,
+       note, file_name, event_date
+FROM ({_SILVER})
+"""
+
 TOKENIZED_GOLD = f"""
 SELECT customer_token, event_date, SUM(amount) AS total_amount FROM ({TOKENIZED_SILVER}) GROUP BY ALL
 """

@@ -10,6 +10,8 @@ from strata.functions.tokens import token_of
 from strata.operators import tokens as tok
 from strata.plans import tokens as tp
 from strata.plans import tokens_sql as sql
+from strata.session import run_folder
+from strata.sources import files
 from tests.conftest import assert_same_rows, tables_dir
 
 # Made-up values and their digests under the sample key, checked independently with Python's hmac.
@@ -114,3 +116,25 @@ def test_equal_values_get_equal_tokens_whatever_the_spelling(spark):
     assert {r.status for r in rows} == {"ok"}
     assert len({r.token for r in rows}) == 1
     assert rows[0].token == hmac.new(b"fixture-key", "Zoë".encode(), hashlib.sha256).hexdigest()
+
+
+def test_rekeying_shared_tables_joins_old_and_new_rows(spark):
+    base = run_folder(spark, "rekey-test")
+    silver = spark.createDataFrame([("7", 1.0), ("7", 1.0), ("007", 2.0), (None, 3.0)], "customer_id string, amount double")
+    silver = silver.withColumn("event_date", F.lit("2024-01-01").cast("date"))
+    for key in ("old", "new"):
+        files.partitioned_append(tp.tokenize_silver(silver, key), f"{base}/silver")
+        tp.customer_vault_pairs(silver, key).write.mode("append").parquet(f"{base}/vault")
+    tp.finish_rekey(spark, f"{base}/silver", f"{base}/vault", "new", f"{base}/a")
+    tp.finish_rekey(spark, f"{base}/a/silver", f"{base}/a/vault", "new", f"{base}/b")
+    tokens = {v: hmac.new(b"new", v.encode(), hashlib.sha256).hexdigest() for v in ("7", "007")}
+    for once in ("a", "b"):
+        rows = spark.read.parquet(f"{base}/{once}/silver").collect()
+        assert sorted((str(r.customer_token), r.amount) for r in rows) == sorted(
+            2 * [(tokens["7"], 1.0), (tokens["7"], 1.0), (tokens["007"], 2.0), ("None", 3.0)])
+        assert {r.token: r.value for r in spark.read.parquet(f"{base}/{once}/vault").collect()} == {t: v for v, t in tokens.items()}
+        totals = {r.customer_token: r.total_amount for r in spark.read.parquet(f"{base}/{once}/gold").collect()}
+        assert totals == {tokens["7"]: 4.0, tokens["007"]: 4.0, None: 6.0}
+    spark.createDataFrame([], "token string, value string").write.parquet(f"{base}/empty")
+    with pytest.raises(Exception, match="vault lacks token"):
+        tp.finish_rekey(spark, f"{base}/silver", f"{base}/empty", "new", f"{base}/c")
