@@ -43,7 +43,7 @@ def test_one_file_is_read_in_many_pieces(spark):
 
 def test_values_follow_their_own_header(spark):
     folder = run_folder(spark, "feed-test")
-    _write(spark, f"{folder}/day=1/a.csv", ["﻿customer_id", "event_ts", "amount"], [("7", "2024-01-01", "1")], end="\r\n")
+    _write(spark, f"{folder}/day=1/a.csv", ["\ufeffcustomer_id", "event_ts", "amount"], [("7", "2024-01-01", "1")], end="\r\n")
     _write(spark, f"{folder}/day=2/b.csv", ["tier", "amount", "event_ts", "customer_id"], [("gold", "2", "2024-01-02", None), ("", "3", None, "8")])
     _write(spark, f"{folder}/day=3/c.csv", ["customer_id", "event_ts", "amount"], [])
     ce.ingest_feed(spark, folder, f"{folder}-silver")
