@@ -1,8 +1,8 @@
 """Line-first quality rules, in Spark's own functions only.
 
-Every line is judged by itself: lines of symbols, of shouting, of menu entries
-or of known boilerplate are removed, and a document goes if that takes too much
-of its text.  Counts over the whole text catch very short and very repetitive
+Every line is judged by its signs, its shape and the line after it: lines of
+symbols, of shouting, of menu entries, labels without an end mark and known
+boilerplate are removed, and a document goes if that takes too much of its text.  Counts over the whole text catch very short and very repetitive
 documents before that.
 """
 
@@ -19,6 +19,13 @@ NOISE = r"[#*&|<>{}=~^\\_]|\$(?![0-9])|(?<![0-9])%|!!+"
 BOILERPLATE = (r"(?i)\b(all rights reserved|(released|licensed) under the|terms of (use|service)|privacy policy"
                r"|cookie (policy|settings)|accept (all )?cookies|subscribe to our|sign up for|log in to"
                r"|click here|skip to (main )?content|back to top|share (this|on))\b")
+HAS_WORD = r"[^\x20\x09-\x0D]"
+#: A punctuation mark that closes a sentence or a part of one, in several scripts, and quotes or brackets after it.
+ENDED = r"[.!?…:;,。！？：；，؟।][\p{Pe}\p{Pf}\"'“”]*\s*$"
+#: A word that starts with a small letter.
+SMALL_INITIAL = r"(^|[^\p{L}\p{N}])\p{Ll}"
+UP_TO_FOUR_WORDS, FOUR_WORDS, SIX_WORDS = r"^\s*\S+(\s+\S+){0,3}\s*$", r"^\s*(\S+\s+){3}\S", r"^\s*(\S+\s+){5}\S"
+LIST_ENTRY = r"^\s*([-–—•·]|[0-9]+[.)])\s"
 
 
 def repeated_windows(words: Column, width: int = 3) -> Column:
@@ -73,8 +80,8 @@ def count_of(text: Column, pattern: str) -> Column:
     return F.char_length(text) - F.char_length(F.regexp_replace(text, pattern, ""))
 
 
-def bad_line(line: Column) -> Column:
-    """Whether a line is noise, a menu or boilerplate rather than text.
+def noisy(line: Column) -> Column:
+    """Whether signs or phrases of boilerplate take much of a line.
 
     Prose may hold a sign or a phrase of these too.  So noise takes two signs, or one
     in a line without letters and digits, and more than a twentieth of the line;
@@ -85,6 +92,35 @@ def bad_line(line: Column) -> Column:
     return noise | (line.rlike(BOILERPLATE) & (count_of(line, BOILERPLATE) * 5 >= F.char_length(line)))
 
 
+def unlike_prose(line: Column, following: Column) -> Column:
+    """Whether a line has the shape of navigation, a button, a notice or shouting, in any language.
+
+    Running text has words in small letters and ends with a punctuation mark.  Four
+    words or more without a small initial are a menu, a notice or shouting.  One to
+    four words without an end mark are a label.  A short line of either shape is a
+    heading if prose follows it, and stays; so do list entries.
+    """
+    heads = following.rlike(ENDED) & (following.rlike(SMALL_INITIAL) | ~following.rlike(r"\p{Lu}"))
+    capitals = line.rlike(FOUR_WORDS) & line.rlike(r"\p{Lu}") & ~line.rlike(SMALL_INITIAL)
+    label = ~line.rlike(ENDED) & line.rlike(UP_TO_FOUR_WORDS) & ~line.rlike(LIST_ENTRY)
+    return (capitals & (line.rlike(SIX_WORDS) | ~heads)) | (label & ~heads)
+
+
+def good_lines(lines: Column) -> Column:
+    """The lines that are text, and empty ones, in order.
+
+    The line that follows another may be one empty line away.
+    """
+    def judged(lines: Column) -> Column:
+        def following(i: Column) -> Column:
+            after = F.coalesce(F.get(lines, i + 1), F.lit(""))
+            return F.when(after.rlike(HAS_WORD), after).otherwise(F.coalesce(F.get(lines, i + 2), F.lit("")))
+
+        return F.filter(lines, lambda line, i: ~(noisy(line) | unlike_prose(line, following(i))))
+
+    return _let(lines, judged)
+
+
 def apply_line_rules(docs: DataFrame, text_column: str = "text", least_words: int = 50,
                      most_repeated: int = 50, most_lost: int = 40) -> DataFrame:
     """Add word and line counts, the text without bad lines, and whether to keep the document.
@@ -96,19 +132,19 @@ def apply_line_rules(docs: DataFrame, text_column: str = "text", least_words: in
     lines).  They replace columns of the same names; all others stay.  A NULL
     text counts as empty and is not kept.
     """
-    has_word = r"[^\x20\x09-\x0D]"
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.withColumn("_lines", F.split(text, "\n")).withColumn("_words", F.array_remove(F.split(text, SPACE), ""))
-    rows = rows.withColumn("_full", F.filter("_lines", lambda x: x.rlike(has_word)))
-    rows = rows.withColumn("_good", F.filter("_lines", lambda x: ~bad_line(x)))
-    rows = (rows.withColumn("n_words", F.size("_words").cast("long"))
-                .withColumn("word_chars", F.char_length(F.array_join("_words", "")).cast("long"))
-                .withColumn("n_symbols", count_of(text, SYMBOLS).cast("long"))
-                .withColumn("n_dup_lines", (F.size("_full") - F.size(F.array_distinct("_full"))).cast("long"))
-                .withColumn("n_repeat_words", repeated_windows(F.col("_words")))
-                .withColumn("clean_text", F.array_join("_good", "\n")))
+    # The caller's columns wait in one column, so that none is taken for a step's own.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), text.alias("text"),
+                       F.split(text, "\n").alias("lines"), F.array_remove(F.split(text, SPACE), "").alias("words"))
+    rows = rows.withColumn("full", F.filter("lines", lambda x: x.rlike(HAS_WORD)))
+    rows = rows.withColumn("clean_text", F.array_join(good_lines(F.col("lines")), "\n"))
+    rows = rows.select("document", "text", "clean_text", F.size("words").cast("long").alias("n_words"),
+                       F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                       count_of(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
+                       (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
+                       repeated_windows(F.col("words")).alias("n_repeat_words"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    lost = F.char_length(text) - F.char_length("clean_text")
-    return (rows.withColumn("base_failed", failed)
-                .withColumn("kept", ~F.col("base_failed") & (100 * lost <= most_lost * F.char_length(text)))
-                .drop("_lines", "_words", "_full", "_good"))
+    lost = F.char_length("text") - F.char_length("clean_text")
+    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (100 * lost <= most_lost * F.char_length("text")))
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept"]
+    return rows.select(*[F.col("document").getField(c).alias(c) for c in docs.columns if c not in added], *added)

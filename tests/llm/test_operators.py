@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, on small rows made up for the tests, odd ones included."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -8,9 +9,11 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from strata.llm import (byte_bpe, html_extraction, language_id, line_rules, ngram_join, packing, passage_quality, queries,
@@ -105,6 +108,28 @@ def test_prose_with_a_phrase_or_a_sign_stays(spark):
     assert rows[1].kept and rows[1].clean_text == "\n".join([long, *short])
 
 
+# Made-up page furniture around made-up articles.
+FURNITURE = [["Home News Sports Weather About Contact", "READ MORE"], ["Previous article Next article", "Page 1 of 7", "Leave a comment"],
+             ["BUY NOW!!! LIMITED OFFER", "Follow us on Twitter", "Copyright 2021 Example Inc."], ["Alle Rechte vorbehalten", "Impressum"],
+             ["Mentions légales", "Lire la suite"], ["Главная Новости Спорт Погода", "Войти"], ["Inicio", "Aviso legal"]]
+ARTICLES = ["The harbour at dawn\n\nBoats left early, and nobody on the quay said a word.\n“Are they back?”\nNot yet.",
+            "Der alte Hafen\nDie Boote fuhren früh hinaus, und niemand sagte etwas.\n1. Netze\n2. Seile",
+            "Le vieux port\n\nLes bateaux sont partis tôt ; personne n'a rien dit.", "Старый порт\nЛодки ушли рано, и никто ничего не сказал.",
+            "港口\n船很早就离开了，码头上没有人说话。", "CHAPTER ONE\nIt began, as such things do, with a letter.\nWe need:\n- two eggs\n- a pan"]
+
+
+def test_page_furniture_goes_by_its_shape_and_articles_stay(spark):
+    texts = ["\n".join([article, *lines]) for article in ARTICLES for lines in FURNITURE]
+    rows = {r.doc_id: r.clean_text for r in line_rules.apply_line_rules(docs(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [article for article in ARTICLES for _ in FURNITURE]
+
+
+def test_line_rules_leave_other_columns_alone(spark):
+    table = spark.createDataFrame([("a b", 1, 2, 3, 4, 5)], "text string, lines int, words int, full int, document int, `a.b` int")
+    row = line_rules.apply_line_rules(table).first()
+    assert tuple(row)[:6] == ("a b", 1, 2, 3, 4, 5) and row.n_words == 2
+
+
 def test_byte_bpe_equals_tiktoken_and_round_trips(spark):
     path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     reference = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
@@ -131,6 +156,33 @@ def test_packing_places_every_piece_once(spark):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 256) + 2
 
 
+def test_pieces_hold_the_tokenizer_s_ids(spark):
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    tokenizer, texts = Tokenizer.from_file(path), random_texts(30)
+    found = collections.defaultdict(list)
+    for r in packing.pack_documents(docs(spark, texts), path, 256).where("doc_id IS NOT NULL").collect():
+        found[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        parts = [ids[at:at + 256] for at in range(0, len(ids), 256)]
+        assert sorted(found[i]) == [(k, 256 * k, len(part), zlib.crc32(np.array(part, "<u4").tobytes())) for k, part in enumerate(parts)]
+
+
+def test_sums_fill_a_gap_whenever_pieces_can():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        counts = np.bincount(rng.integers(1, 31, rng.integers(2, 14)), minlength=31)
+        sums = packing.LengthSums(counts)
+        while counts.any():
+            pieces, gap = np.repeat(np.arange(31), counts).tolist(), int(rng.integers(1, 31))
+            sizes = [k for k in (1, 2, 3) if any(sum(c) == gap for c in itertools.combinations(pieces, k))]
+            fill = sums.fill(gap)
+            assert len(fill) == (sizes[0] if sizes else 0) and (not fill or sum(fill) == gap)
+            for n in fill or pieces[:1]:
+                counts[n] -= 1
+            assert (counts >= 0).all()
+
+
 def test_layouts_use_every_length():
     counts = np.bincount(np.random.default_rng(2).integers(1, 101, 5000), minlength=101)
     used = np.zeros(101, int)
@@ -224,6 +276,20 @@ def test_classifiers_take_odd_texts(spark):
     assert not table.where(held_out(F.col("doc_id")) & F.col("doc_id").isNull()).count()
 
 
+def test_quality_is_told_from_words_alone(spark):
+    rng = random.Random(4)
+    # Only consonants have changed places: vowels, signs and lengths say nothing about the label.
+    words = {1: ["river", "lemon", "table", "sugar", "paper"], 0: ["virer", "nemol", "latbe", "gusar", "rapep"]}
+
+    def texts(count: int) -> pd.DataFrame:
+        rows = [(" ".join(rng.choices(words[label], k=rng.randint(40, 300))) + ".", label) for label in (0, 1) for _ in range(count)]
+        return pd.DataFrame(rows, columns=["text", "label"])
+
+    weights = passage_quality.fit_quality(texts(150))
+    scored = passage_quality.score_quality(spark.createDataFrame(texts(40)), weights).toPandas()
+    assert ((scored["score"] >= 0.5) == (scored["label"] == 1)).mean() > 0.95
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, []).where("false")
     assert ngram_join.join_similar(none).count() == 0
