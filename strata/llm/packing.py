@@ -3,7 +3,8 @@
 Only the number of pieces of each length matters for the plan, so planning works
 on a table of at most ``capacity`` counts however large the corpus is.  For the
 longest pieces left, a combination of one, two or three lengths that fills the
-gap exactly is consumed as often as its counts allow; where none exists, the
+gap exactly is looked up in an index of their sums and consumed as often as its
+counts allow; where none exists, the
 longest piece that fits goes in and the search goes on with what remains.
 Every step uses up one length, which bounds the number of different sequence
 layouts.  Pieces then find their place by their number among those of equal length.
@@ -33,19 +34,48 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
 
-def exact_fill(counts: np.ndarray, gap: int) -> list[int]:
-    """One, two or three available lengths that add up to ``gap``, longest first; [] if there are none."""
-    if counts[gap] > 0:
-        return [gap]
-    there = np.flatnonzero(counts[:gap])
-    for smallest in (np.zeros(1, np.int64), there[3 * there <= gap]):
-        rest = gap - smallest[:, None] - there
-        fits = (there >= smallest[:, None]) & (rest >= there) & (counts[np.maximum(rest, 0)] > 0)
-        for c, b in zip(*np.nonzero(fits)):
-            found = [int(n) for n in (rest[c, b], there[b], smallest[c]) if n]
-            if all(counts[n] >= k for n, k in Counter(found).items()):
-                return found
-    return []
+class LengthSums:
+    """Which one, two or three of the available lengths add up to a gap.
+
+    For every sum the index holds the shortest length that still starts a pair or
+    a triple with it.  Counts only fall, so what was used up never comes back and
+    an entry only moves on: all lookups together pass each combination once.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+        self.pairs, self.triples = [1] * len(counts), [1] * len(counts)
+
+    def next_pair(self, total: int, shorter: int) -> int:
+        """The first length from ``shorter`` on that makes a pair with this sum, or one above half of it."""
+        lengths = np.arange(shorter, total // 2 + 1)
+        there = (self.counts[lengths] > 0) & (self.counts[total - lengths] > (2 * lengths == total))
+        return shorter + (int(there.argmax()) if there.any() else len(lengths))
+
+    def pair(self, total: int) -> list[int]:
+        """Two lengths that add up to ``total``, longest first."""
+        if 2 * self.pairs[total] <= total:
+            self.pairs[total] = self.next_pair(total, self.pairs[total])
+        shorter = self.pairs[total]
+        return [total - shorter, shorter] if 2 * shorter <= total else []
+
+    def triple(self, total: int) -> list[int]:
+        """Three lengths that add up to ``total``, longest first."""
+        while 3 * self.triples[total] <= total:
+            shortest = self.triples[total]
+            found = self.pair(total - shortest) if self.counts[shortest] > 0 else []
+            if found and self.counts[shortest] <= found.count(shortest):
+                # The pair takes the same piece, so the next pair with its sum is due.
+                shorter = self.next_pair(total - shortest, found[1] + 1)
+                found = [total - shortest - shorter, shorter] if 2 * shorter <= total - shortest else []
+            if found:
+                return sorted([*found, shortest], reverse=True)
+            self.triples[total] += 1
+        return []
+
+    def fill(self, gap: int) -> list[int]:
+        """The fewest available lengths, three at most, that fill ``gap`` exactly; [] if there are none."""
+        return [gap] if self.counts[gap] > 0 else self.pair(gap) or self.triple(gap)
 
 
 def plan_layouts(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
@@ -54,13 +84,14 @@ def plan_layouts(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int
     ``counts[n]`` is the number of pieces of length n, up to n = capacity.
     """
     counts, layouts = counts.copy(), []
+    sums = LengthSums(counts)
     for longest in range(capacity, 0, -1):
         while counts[longest] > 0:
             layout, gap = [longest], capacity - longest
             counts[longest] -= 1
             taken = Counter(layout)
             while gap:
-                fill = exact_fill(counts, gap)
+                fill = sums.fill(gap)
                 if not fill:
                     fits = np.flatnonzero(counts[:gap + 1])
                     if not len(fits):
