@@ -1,7 +1,7 @@
 """Document quality from its passages, by attention-based multiple-instance learning.
 
-Only whole documents are labelled.  Each passage is encoded from the pairs of
-character kinds in it; a gated attention layer learns which passages decide a
+Only whole documents are labelled.  Each passage is encoded from its words and
+the pairs of character kinds in it; a gated attention layer learns which passages decide a
 document's label, and the document's score comes from the weighted sum of its
 passages.  All weights are learned together from the documents' labels.
 """
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from strata.llm.hashing import hash_words, word_bounds
 from strata.llm.support import sums_between, text_slices
 
 PASSAGE_BYTES = 1024
@@ -29,6 +30,10 @@ KINDS[48:58] = 4
 KINDS[128:] = 5
 KINDS[[ord(c) for c in SINGLE]] = np.arange(6, 6 + len(SINGLE))
 COUNT = 6 + len(SINGLE)
+#: Words are told apart by a hash with this many values.
+WORDS = 1024
+#: Bytes of letters, those beyond ASCII included.
+LETTERS = np.isin(KINDS, [1, 2, 3, 5])
 
 
 def describe_passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,8 +46,11 @@ def describe_passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     inside = np.arange(len(data)) - np.repeat(bounds[:-1], sizes)
     passage = np.repeat(passages[:-1], sizes) + inside // PASSAGE_BYTES
     pairs = np.bincount((passage * COUNT + before) * COUNT + kinds, minlength=passages[-1] * COUNT * COUNT)
-    pairs = pairs.reshape(-1, COUNT * COUNT).astype(np.float32)
-    return np.sqrt(pairs / np.maximum(1, pairs.sum(1, keepdims=True))), passages
+    starts, ends = word_bounds(LETTERS[data], bounds)
+    word = (hash_words(data, starts, ends) % np.uint64(WORDS)).astype(np.int64)
+    words = np.bincount(passage[starts] * WORDS + word, minlength=passages[-1] * WORDS)
+    shares = [kind.reshape(passages[-1], -1).astype(np.float32) for kind in (pairs, words)]
+    return np.hstack([np.sqrt(x / np.maximum(1, x.sum(1, keepdims=True))) for x in shares]), passages
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -88,7 +96,7 @@ def fit_quality(sample: pd.DataFrame, width: int = 24, rounds: int = 30, rate: f
     def draw(*shape: int) -> np.ndarray:
         return random.normal(0, 1 / np.sqrt(shape[0]), shape)
 
-    weights = {"encode": 4 * draw(COUNT * COUNT, width), "shift": np.zeros(width), "value": draw(width, width // 2),
+    weights = {"encode": 4 * draw(COUNT * COUNT + WORDS, width), "shift": np.zeros(width), "value": draw(width, width // 2),
                "gate": draw(width, width // 2), "attend": draw(width // 2), "score": draw(width), "base": np.zeros(())}
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     spread, step = dict(mean), 0
