@@ -160,6 +160,7 @@ def describe_nodes(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
     tag = np.array([odds.get("<" + n.tag, 0.0) for n in nodes])
     names = np.array([min((odds.get(t, 0.0) for t in n.names), default=0.0) for n in nodes])
     good = np.array([max((odds.get(t, 0.0) for t in n.names), default=0.0) for n in nodes])
+    known = np.full(len(nodes), float(any(t in odds for n in nodes for t in n.names)))
     around = names.tolist()
     for i in range(1, len(nodes)):
         around[i] = min(around[i], around[nodes[i].parent])
@@ -170,7 +171,7 @@ def describe_nodes(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
     whole = max(1.0, text[0])
     return np.stack([depth, np.log1p(text), np.log1p(own), linked / np.maximum(1, text), stops / np.maximum(1, text),
                      np.log1p(count), np.log1p(text / count), inputs / count, tag, names, good, tag[parent], np.array(around)[parent],
-                     siblings, alike, np.log1p(text) - np.log1p(mean), text / whole], 1)
+                     siblings, alike, np.log1p(text) - np.log1p(mean), text / whole, start / whole, known], 1)
 
 
 @dataclass
@@ -197,7 +198,7 @@ class PageModel:
         return 2 * total
 
 
-def fit_pages(spark: SparkSession, pages: int = 600, trees: int = 40, depth: int = 5) -> PageModel:
+def fit_pages(spark: SparkSession, pages: int = 1500, trees: int = 40, depth: int = 5) -> PageModel:
     """Train on labelled example pages; an element's label is whether neither it nor one around it is an aside."""
     parsed = [parse_page(p)[0] for p in labelled_pages(pages)]
     labels, seen = [], {True: Counter(), False: Counter()}
@@ -208,7 +209,8 @@ def fit_pages(spark: SparkSession, pages: int = 600, trees: int = 40, depth: int
             if n.parent < 0 or main[n.parent]:
                 seen[main[-1]].update({"<" + n.tag, *n.names})
         labels.append(main)
-    odds = {t: float(np.log((seen[True][t] + 0.5) / (seen[False][t] + 0.5))) for t in seen[True] | seen[False]}
+    # Names seen a few times only would tell their own label.
+    odds = {t: float(np.log((seen[True][t] + 0.5) / (seen[False][t] + 0.5))) for t, n in (seen[True] + seen[False]).items() if n >= 5}
     rows = [(x.tolist(), float(y)) for nodes, main in zip(parsed, labels)
             for x, y in zip(describe_nodes(nodes, odds), main)]
     table = spark.createDataFrame(rows, "features array<double>, label double").select(array_to_vector("features").alias("features"), "label")

@@ -2,12 +2,14 @@
 
 Pages are drawn from the ways in which sites lay out articles.  Every element
 that is not part of the article carries the attribute ``data-aside``, which
-gives the classifier its labels and is never a feature.
+gives the classifier its labels and is never a feature.  Some sites name their
+classes by generated codes, which say nothing about an element.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 #: Elements and class names that sites use for each part of a page.  An empty name stands for no class.
 PARTS = {
@@ -28,8 +30,8 @@ ARTICLE = (["article", "article", "main", "div", "section"],
 class PageWriter:
     """Draws pages from one random source."""
 
-    def __init__(self, seed: int):
-        self.random = random.Random(seed)
+    def __init__(self, seed: int, coded: float):
+        self.random, self.coded = random.Random(seed), coded
 
     def words(self, least: int, most: int) -> str:
         size = int(least * (most / least) ** self.random.random())
@@ -93,10 +95,14 @@ class PageWriter:
         before = [self.aside(p) for p, share in (("notice", 0.3), ("header", 0.5), ("menu", 0.7), ("advert", 0.4), ("form", 0.2), ("sidebar", 0.2)) if some() < share]
         after = [self.aside(p) for p, share in (("share", 0.2), ("comments", 0.35), ("sidebar", 0.4), ("advert", 0.3), ("form", 0.2), ("notice", 0.2), ("footer", 0.8)) if some() < share]
         head = f"<head data-aside><title>{self.words(1, 12)}</title></head>" if some() < 0.9 else ""
-        return f"<!DOCTYPE html><html>{head}<body>{''.join(before)}{main}{''.join(after)}</body></html>"
+        page = f"<!DOCTYPE html><html>{head}<body>{''.join(before)}{main}{''.join(after)}</body></html>"
+        if some() >= self.coded:
+            return page
+        codes: dict[str, str] = {}
+        return re.sub(r'\b(class|id)=("[^"]*"|\w+)', lambda m: f'{m[1]}="{codes.setdefault(m[2], "".join(self.random.choices("bcdfghjk0123", k=6)))}"', page)
 
 
-def labelled_pages(count: int, seed: int = 11) -> list[str]:
-    """``count`` example pages; the same seed gives the same pages."""
-    writer = PageWriter(seed)
+def labelled_pages(count: int, seed: int = 11, coded: float = 0.3) -> list[str]:
+    """``count`` example pages, a share of ``coded`` with generated class names; the same seed gives the same pages."""
+    writer = PageWriter(seed, coded)
     return [writer.page() for _ in range(count)]

@@ -32,6 +32,8 @@ KINDS[[ord(c) for c in SINGLE]] = np.arange(6, 6 + len(SINGLE))
 COUNT = 6 + len(SINGLE)
 #: Words are told apart by a hash with this many values.
 WORDS = 1024
+#: Weight of words beside pairs of characters; with more, rare words are learned by heart.
+WORD_WEIGHT = 0.25
 #: Bytes of letters, those beyond ASCII included.
 LETTERS = np.isin(KINDS, [1, 2, 3, 5])
 
@@ -49,8 +51,11 @@ def describe_passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     starts, ends = word_bounds(LETTERS[data], bounds)
     word = (hash_words(data, starts, ends) % np.uint64(WORDS)).astype(np.int64)
     words = np.bincount(passage[starts] * WORDS + word, minlength=passages[-1] * WORDS)
-    shares = [kind.reshape(passages[-1], -1).astype(np.float32) for kind in (pairs, words)]
-    return np.hstack([np.sqrt(x / np.maximum(1, x.sum(1, keepdims=True))) for x in shares]), passages
+    shares = []
+    for counts, weight in ((pairs, 1), (words, WORD_WEIGHT)):
+        counts = counts.reshape(passages[-1], -1).astype(np.float32)
+        shares.append(weight * np.sqrt(counts / np.maximum(1, counts.sum(1, keepdims=True))))
+    return np.hstack(shares), passages
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from strata.llm import (byte_bpe, html_extraction, language_id, line_rules, ngram_join, packing, passage_quality, queries,
+from strata.llm import (byte_bpe, html_extraction, language_id, line_rules, ngram_join, packing, page_layouts, passage_quality, queries,
                         sharding, vector_search, warc)
 from strata.llm.labelled import held_out, sample_texts
 
@@ -245,6 +245,20 @@ def test_an_article_keeps_the_wrapper_around_it():
     assert html_extraction.decode_tree(nodes, np.array([0, -1.5, 8, -1, -3, 2])) == [True, True, True, False, False, False]
 
 
+@pytest.mark.parametrize("coded, most_wrong", [(0.0, 0.1), (1.0, 0.35)])
+def test_unseen_layouts_with_known_and_with_generated_names(spark, coded, most_wrong):
+    pages = dict(enumerate(page_layouts.labelled_pages(300, seed=77, coded=coded)))
+    table = spark.createDataFrame(list(pages.items()), "page_id long, html string")
+    wrong = 0
+    for r in html_extraction.extract_text(table, queries.page_model(spark)).collect():
+        nodes, texts = html_extraction.parse_page(pages[r.page_id])
+        article: list[bool] = []
+        for n in nodes:
+            article.append(not n.aside and (n.parent < 0 or article[n.parent]))
+        wrong += html_extraction.join_blocks(texts, article) != r.text
+    assert wrong <= most_wrong * len(pages)
+
+
 def test_held_out_languages_and_quality(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     languages = queries.document_languages(spark, tables).join(queries.table(spark, tables, "documents").select("doc_id", "lang"), "doc_id")
