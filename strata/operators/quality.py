@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import parsing
+from strata.session import run_folder
 
 BRONZE_COLUMNS = ("customer_id", "event_ts", "amount", "currency", "channel",
                   "event_type", "event_id", "note", "file_name")
@@ -51,8 +52,16 @@ def file_manifest(bronze: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(bronze: DataFrame, columns=BRONZE_COLUMNS) -> DataFrame:
-    """Sets of rows equal in every column (NULL equals NULL) with more than one member."""
-    return (bronze.groupBy(*columns).agg(F.count("*").alias("copies"))
+    """Sets of rows equal in every column (NULL equals NULL) with more than one member.
+
+    Row hashes that occur more than once are stored first, and only rows with
+    such a hash are compared as a whole, so tasks needn't hold all rows' texts.
+    """
+    spark, path = bronze.sparkSession, f"{run_folder(bronze.sparkSession, 'repeated')}/hashes"
+    row = F.xxhash64(*columns)
+    bronze.groupBy(row.alias("_hash")).agg(F.count("*").alias("n")).where("n > 1").select("_hash").write.parquet(path)
+    repeated = spark.read.parquet(path)
+    return (bronze.join(repeated, row == repeated["_hash"], "left_semi").groupBy(*columns).agg(F.count("*").alias("copies"))
                   .where(F.col("copies") > 1))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.operators import aggregate, customers
+from strata.operators import aggregate, customers, quality
 from strata.plans import customer_events as ce
 from strata.plans import customer_events_sql as sql
 from strata.sources import sync
@@ -117,3 +117,11 @@ def test_last_touch_carries_over_days_and_breaks_ties(spark):
     found = sorted((str(r.purchase_time), str(r.touch_time), r.touch_channel) for r in customers.last_touch(silver, bucket_hours=1).collect())
     assert found == [("2024-01-01 09:59:59", "None", None), ("2024-01-05 08:00:00", "2024-01-01 10:00:00", "web"),
                      ("2024-01-05 09:00:00", "2024-01-05 09:00:00", "app"), ("2024-01-06 00:00:00", "2024-01-06 00:00:00", None)]
+
+
+def test_only_rows_with_a_repeated_hash_are_compared_as_a_whole(spark):
+    """Made-up rows; NULLs are equal, and a value in another column makes another row."""
+    rows = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "c"), ("b", "c"), ("b", "c"), ("d", "e")], "x string, y string")
+    found = quality.exact_duplicates(rows, ["x", "y"])
+    assert {tuple(r) for r in found.collect()} == {("a", None, 2), ("b", "c", 3)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
