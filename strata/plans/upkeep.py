@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import utc_date
 from strata.operators import summaries
 from strata.plans import customer_events as ce
-from strata.session import run_folder
+from strata.session import run_folder, session_setting
 from strata.sources import files, sync
 from strata.sources.tables import read_table
 
+# Parquet bytes that a task reads where it has to hold its rows; in memory they can take twenty times as much.
+READ_PIECE = "32m"
+
 
 def without_copies(silver: DataFrame) -> DataFrame:
     """One row for every set of rows that differ in file_name at most; it keeps the smallest file_name.
@@ -28,8 +31,12 @@ def without_copies(silver: DataFrame) -> DataFrame:
 
 
 def repair_silver(spark: SparkSession, silver_path: str, target_path: str) -> None:
-    """Rewrite silver so that events count once, after an ingest ran twice or files were sent again."""
-    ce.append_silver(without_copies(ce.read_silver(spark, silver_path)), target_path)
+    """Rewrite silver so that events count once, after an ingest ran twice or files were sent again.
+
+    Every reading task sorts its rows to combine copies, so silver is read in small pieces.
+    """
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", READ_PIECE):
+        ce.append_silver(without_copies(ce.read_silver(spark, silver_path)), target_path)
 
 
 def erase_customers(spark: SparkSession, requests: DataFrame, silver_path: str, gold_path: str, vault_path: str,

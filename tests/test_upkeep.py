@@ -67,3 +67,14 @@ def test_buckets_have_their_own_settings(spark):
 def test_newest_versions_are_gold(spark):
     history = upkeep.gold_history(spark, tables_dir())
     assert_same_rows(history, upkeep_sql.GOLD_HISTORY)
+
+
+def test_repair_reads_silver_in_small_pieces(spark, monkeypatch, tmp_path):
+    ce.ingest(spark.createDataFrame([("a", "2024-01-01", "1", "f")] * 2, "customer_id string, event_ts string, amount string, file_name string"),
+              str(tmp_path / "silver"))
+    key, seen = "spark.sql.files.maxPartitionBytes", []
+    before, append = spark.conf.get(key), ce.append_silver
+    monkeypatch.setattr(ce, "append_silver", lambda *args: (seen.append(spark.conf.get(key)), append(*args)))
+    upkeep.repair_silver(spark, str(tmp_path / "silver"), str(tmp_path / "repaired"))
+    assert seen == ["32m"] and spark.conf.get(key) == before
+    assert ce.read_silver(spark, str(tmp_path / "repaired")).count() == 1
