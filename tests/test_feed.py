@@ -1,6 +1,7 @@
 """Landing feeds: records across pieces of a file, and columns that change from file to file."""
 
 import random
+import re
 
 import pytest
 
@@ -65,3 +66,11 @@ def test_a_stray_quote_is_an_error_and_not_a_lost_row(spark):
     files.write_file(spark, f"{folder}/a.csv", b'a,b\n5" pipe,x\n6" pipe,y\n')
     with pytest.raises(Exception, match="quote stands inside"):
         feed.feed_scan(spark, folder).collect()
+
+
+def test_records_of_one_line_stay_where_they_are_read(spark):
+    folder = run_folder(spark, "feed-test")
+    _write(spark, f"{folder}/a.csv", ["a", "b"], [("1", "x"), ("2", "one\ntwo"), ("3", "y")])
+    read = feed.feed_scan(spark, folder)
+    assert _rows(read) == [("1", "x"), ("2", "one\ntwo"), ("3", "y")]
+    assert not re.search(r"hashpartitioning\(file#\w+, start#\w+, \d+\)", read._jdf.queryExecution().executedPlan().toString())
