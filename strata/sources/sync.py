@@ -147,8 +147,9 @@ def incremental_sync(spark: SparkSession, src: str, dst: str, by: str = "event_d
     to_copy = report.where(F.col("status").isin("copied_new", "copied_changed")).select(by)
     if not to_copy.isEmpty():
         files.write_marker(spark, dst, finished=False)
-        changed = source.join(to_copy, source[by].eqNullSafe(to_copy[by]), "left_semi")
-        files.partitions_overwrite(changed.select(*source.columns), dst, by)
+        # The list has one row per partition; sent to every task, it spares the rows a shuffle.
+        changed = source.join(F.broadcast(to_copy), source[by].eqNullSafe(to_copy[by]), "left_semi")
+        files.copy_partitions(changed.select(*source.columns), dst, by)
         if comparison is None:
             unlike = compare(recorded(src), recorded(dst), by).where("status LIKE 'copied%'")
             if not unlike.isEmpty():

@@ -101,3 +101,18 @@ def test_columns_of_tables_without_a_record_are_merged_once(spark):
     ce.append_silver(silver(spark), path)
     assert {f.name for f in files.recorded_columns(spark, path)} == {*ce.SILVER_SCHEMA.names, "tier"}
     assert ce.read_silver(spark, path).where("tier = 'gold'").count() == silver(spark).count()
+
+
+def test_partitions_are_copied_without_a_shuffle(spark, monkeypatch):
+    folder, plans, copy = run_folder(spark, "sync-test"), [], files._replace_partitions
+
+    def seen(df, *args, **options):
+        plans.append(df._jdf.queryExecution().toString())
+        copy(df, *args, **options)
+
+    ce.append_silver(silver(spark), f"{folder}/src")
+    monkeypatch.setattr(files, "_replace_partitions", seen)
+    assert statuses(sync.incremental_sync(spark, f"{folder}/src", f"{folder}/dst")) == dict.fromkeys(DAYS, "copied_new")
+    assert len(plans) == 1 and "BroadcastExchange" in plans[0]
+    assert "Exchange hashpartitioning" not in plans[0] and "Rebalance" not in plans[0]
+    assert ce.read_silver(spark, f"{folder}/dst").exceptAll(ce.read_silver(spark, f"{folder}/src")).isEmpty()
