@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import language_id, line_rules, ngram_join, packing, queries
-from strata.llm.support import stored
+from strata.llm.support import slot_filter, stored
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
@@ -44,15 +44,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """
     # A row is known by its id and text; rows that are equal in both are counted.
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = (ngram_join.join_similar(rows, id_column="_row").groupBy(F.col("doc_id").alias("_row"))
-                        .agg(F.min("component_id").alias("group"), F.count("*").alias("copies")))
+    groups = stored(ngram_join.join_similar(rows, id_column="_row").groupBy(F.col("doc_id").alias("_row"))
+                              .agg(F.min("component_id").alias("group"), F.count("*").alias("copies")), "groups")
     ids = rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies")
     first = groups.join(ids, "_row").groupBy("group").agg(F.min(order).alias("first"))
     kept = stored(first.select("first._row", "first.copies"), "kept-rows")
-    single = rows.join(kept.where("copies = 1"), "_row", "left_semi")
-    copied = rows.join(kept.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(copied).select(docs.columns)
+    # Most rows have no copy and are kept where they are; only the others' texts are sent to be looked up.
+    in_question = slot_filter(groups.join(kept.where("copies = 1"), "_row", "left_anti"), "_row")
+    alone, others = rows.where(~in_question("_row")), rows.where(in_question("_row"))
+    single = others.join(kept.where("copies = 1"), "_row", "left_semi")
+    copied = others.join(kept.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return alone.unionByName(single).unionByName(copied).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

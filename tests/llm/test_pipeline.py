@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.session import run_folder
+from strata.session import run_folder, session_setting
 
 TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
@@ -28,6 +28,16 @@ def test_filters_keep_a_tables_own_columns(spark, table, stage):
     assert stage(spark, table.limit(0), TABLES).count() == 0
 
 
+def test_documents_without_copies_are_not_moved(spark):
+    # Made-up texts: all differ, but for one that comes twice.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (60, rows[7][1])], "doc_id long, text string").coalesce(1)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = [r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, TABLES).collect()]
+    assert sorted(kept) == list(range(60))
+    assert [i for i in kept if i != 7] == [i for i in range(60) if i != 7]
+
+
 def test_whole_run_packs_what_the_filters_keep(spark, table):
     folder = run_folder(spark, "tables")
     table.limit(60).write.parquet(f"{folder}/documents.parquet")
