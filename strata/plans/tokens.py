@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parsing
@@ -152,17 +154,37 @@ def finish_rekey(spark: SparkSession, silver_path: str, vault_path: str, new_key
     there once all three are complete.  A token that the vault lacks stops the
     job, as its customer would no longer join.
     """
-    renewed = tok.rekey(spark.read.parquet(vault_path), new_key).dropDuplicates(["old_token"])
-    silver = read_tokenized(spark, silver_path)
-    unknown = F.raise_error(F.concat(F.lit("The vault lacks token "), "customer_token")).cast("string")
-    token = F.when(F.col("customer_token").isNotNull(), F.coalesce("new_token", unknown)).alias("customer_token")
+    known = spark.read.parquet(vault_path).where("value IS NOT NULL").dropDuplicates(["token"])
+    renewed = tok.rekey(known, new_key).withColumn("old_token", _packed("old_token"))
+    silver = _with_token(read_tokenized(spark, silver_path), _packed)
+    unknown = F.raise_error(F.concat(F.lit("The vault lacks token "), _unpacked("customer_token"))).cast("binary")
+    token = F.when(F.col("customer_token").isNotNull(), F.coalesce(_packed("new_token"), unknown)).alias("customer_token")
     joined = silver.join(renewed, silver["customer_token"] == renewed["old_token"], "left")
-    files.partitioned_append(joined.select(*[token if c == "customer_token" else f"`{c}`" for c in silver.columns]), f"{target_path}/silver")
-    files.partitioned_append(tokenized_totals(read_tokenized(spark, f"{target_path}/silver")), f"{target_path}/gold")
+    moved = joined.select(*[token if c == "customer_token" else f"`{c}`" for c in silver.columns])
+    files.partitioned_append(moved, f"{target_path}/silver", then=lambda rows: _with_token(rows, _unpacked), compression="zstd")
+    totals = tokenized_totals(_with_token(read_tokenized(spark, f"{target_path}/silver"), _packed))
+    files.partitioned_append(totals, f"{target_path}/gold", then=lambda rows: _with_token(rows, _unpacked), compression="zstd")
     vault = renewed.select(F.col("new_token").alias("token"), "value").dropDuplicates(["token"])
     vault.write.mode("errorifexists").parquet(f"{target_path}/vault")
 
 
+def _with_token(rows: DataFrame, spelling: Callable[[str], Column]) -> DataFrame:
+    return rows.withColumn("customer_token", spelling("customer_token"))
+
+
+def _packed(name: str) -> Column:
+    """A token as bytes, which take half the room between tasks if it is made of hex digits; the first byte tells."""
+    token = F.col(name)
+    return (F.when(token.rlike(r"^([0-9a-f]{2})+\z"), F.concat(F.unhex(F.lit("00")), F.unhex(token)))
+             .otherwise(F.concat(F.unhex(F.lit("01")), F.encode(token, "UTF-8"))))
+
+
+def _unpacked(name: str) -> Column:
+    """The text of a packed token."""
+    rest = F.substring(name, 2, 1 << 30)
+    return F.when(F.substring(name, 1, 1) == F.unhex(F.lit("00")), F.lower(F.hex(rest))).otherwise(F.decode(rest, "UTF-8"))
+
+
 def tokenized_silver(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """Pseudonymise silver and record each customer's token in the vault."""
     folder = run_folder(spark, "tokenized-silver")

@@ -138,3 +138,18 @@ def test_rekeying_shared_tables_joins_old_and_new_rows(spark):
     spark.createDataFrame([], "token string, value string").write.parquet(f"{base}/empty")
     with pytest.raises(Exception, match="vault lacks token"):
         tp.finish_rekey(spark, f"{base}/silver", f"{base}/empty", "new", f"{base}/c")
+
+
+def test_rekeying_moves_tokens_as_bytes_and_knows_any_text(spark, monkeypatch):
+    base = run_folder(spark, "rekey-text-test")
+    # Made-up tokens of an older system: upper case, odd length, not hex at all.
+    old = {"AB": "1", "ab": "2", "abc": "3", "tök": "4", "": "5"}
+    spark.createDataFrame(list(old.items()), "token string, value string").write.parquet(f"{base}/vault")
+    rows = spark.createDataFrame([(t, float(v)) for t, v in old.items()], "customer_token string, amount double")
+    files.partitioned_append(rows.withColumn("event_date", F.lit("2024-01-01").cast("date")), f"{base}/silver")
+    moved, append = [], files.partitioned_append
+    monkeypatch.setattr(files, "partitioned_append", lambda df, *a, **k: (moved.append(dict(df.dtypes)["customer_token"]), append(df, *a, **k)))
+    tp.finish_rekey(spark, f"{base}/silver", f"{base}/vault", "new", f"{base}/out")
+    assert moved == ["binary", "binary"]
+    got = {r.customer_token: r.amount for r in spark.read.parquet(f"{base}/out/silver").collect()}
+    assert got == {hmac.new(b"new", v.encode(), hashlib.sha256).hexdigest(): float(v) for v in old.values()}
